@@ -63,3 +63,8 @@ def run_clock_columns(run_ts: Column | str, lag_hours: int = 4) -> list[Column]:
         F.hour(ts).alias("pred_hour"),
         F.minute(ts).alias("pred_minute"),
     ]
+
+
+def ntz_literal(ts: datetime) -> Column:
+    """A timestamp_ntz literal built from text, so no time zone ever shifts it."""
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -17,12 +17,17 @@ from pyspark.sql import functions as F
 from pixflat import HOME_CODE, LAG_HOURS
 from pixflat.functions.clock import RunClock, run_clock_columns
 from pixflat.functions.status import settlement_code
+from pixflat.operators import approx as AP
 from pixflat.operators import conform as CF
 from pixflat.operators import contract as CT
 from pixflat.operators import enrich as E
+from pixflat.operators import graph as GR
 from pixflat.operators import members as MB
 from pixflat.operators import reshape as R
+from pixflat.plans import lifecycle as LC
 from pixflat.plans import members as M
+from pixflat.plans import quality as Q
+from pixflat.plans import reports as RP
 from pixflat.plans import wide_table as W
 from pixflat.session import scratch_path
 from pixflat.sinks import parquet as SK
@@ -251,3 +256,163 @@ def skip_if_empty(spark: SparkSession, folder: str) -> DataFrame:
     from pixflat.plans.audit import arrival_hour_presence
 
     return arrival_hour_presence(TableFolder(spark, folder).events, datetime(2024, 1, 1, 0), datetime(2024, 1, 31, 23))
+
+
+
+# ---------------------------------------------------------------- reports
+
+
+def _conformed(t: TableFolder) -> DataFrame:
+    return CF.conform_types(t.events, t.event_schema)
+
+
+def hourly_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct status events and transfers per event hour and settlement code."""
+    return RP.hourly_status_counts(TableFolder(spark, folder).events)
+
+
+def scope_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfers and amounts per transfer date and scope."""
+    return RP.scope_daily_volume(_enriched(TableFolder(spark, folder)))
+
+
+def participant_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Credited transfers and amounts per payer and payee participant."""
+    return RP.participant_flow_matrix(_conformed(TableFolder(spark, folder)))
+
+
+def top_payees(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred payee accounts with most credited transfers."""
+    return RP.top_payees(_conformed(TableFolder(spark, folder)), 100)
+
+
+def payee_hourly_fan_in(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct payers and transfers per payee account and creation hour."""
+    return RP.payee_hourly_fan_in(_conformed(TableFolder(spark, folder)))
+
+
+def rejection_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected transfers per transfer date and rejection code."""
+    return RP.rejection_reason_counts(_conformed(TableFolder(spark, folder)))
+
+
+def refund_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each refund against its original transfer."""
+    return RP.refund_reconciliation(_conformed(TableFolder(spark, folder)))
+
+
+def orphan_refunds(spark: SparkSession, folder: str) -> DataFrame:
+    """Refunds whose original transfer is absent."""
+    return RP.orphan_refunds(_conformed(TableFolder(spark, folder)))
+
+
+def recurring_payment_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary of each recurring-payment series."""
+    return RP.recurring_payment_series(_conformed(TableFolder(spark, folder)))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Late rows and worst delay per arrival hour."""
+    return RP.late_arrival_report(TableFolder(spark, folder).events)
+
+
+def unknown_participants(spark: SparkSession, folder: str) -> DataFrame:
+    """Leg participant codes the registry does not know."""
+    t = TableFolder(spark, folder)
+    codes = MB.scan_typed_items(t.registry).select(F.col("cod_pati_spi").alias("code"))
+    return RP.unknown_participants(t.events, codes)
+
+
+def member_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each member's sent and received transfers and amounts."""
+    t = TableFolder(spark, folder)
+    return RP.member_activity(_conformed(t), MB.filter_active_members(t.registry, HOME_CODE))
+
+
+def withdrawal_agent_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Cash withdrawal and change transfers per cash agent and agent type."""
+    return RP.withdrawal_agent_summary(_conformed(TableFolder(spark, folder)))
+
+
+def latest_status_per_transfer(spark: SparkSession, folder: str) -> DataFrame:
+    """Most recent status event of every transfer."""
+    return LC.latest_status_per_transfer(TableFolder(spark, folder).events)
+
+
+def transfer_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Status history summary and outcome of every transfer."""
+    return LC.transfer_lifecycle(TableFolder(spark, folder).events)
+
+
+def stuck_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfers pending and silent for a day at the end of January 2024."""
+    return LC.stuck_transfers(TableFolder(spark, folder).events, datetime(2024, 1, 31, 23, 59, 59), 24)
+
+
+def registry_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Participant codes with repeated or conflicting registry items."""
+    return Q.registry_conflicts(TableFolder(spark, folder).registry)
+
+
+def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared against actual schema of the raw events, leaf by leaf."""
+    t = TableFolder(spark, folder)
+    return Q.schema_drift_report(spark, t.events.schema, t.event_schema)
+
+
+def cast_failure_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Values that fail to convert, per leaf whose declared type differs from the file's."""
+    t = TableFolder(spark, folder)
+    return Q.cast_failure_counts(t.events, t.event_schema)
+
+
+def validate_raw_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Required-field check of every raw row; valid and invalid rows are routed to their
+    folders and the per-row reasons returned."""
+    t = TableFolder(spark, folder)
+    checked = Q.validate_raw_events(t.events, t.event_schema)
+    Q.route_validated(checked, scratch_path(spark, "validated"))
+    return checked.select(
+        "cod_idef_trsf_spi", "cod_situ_trsf_spi", "dat_hor_evnt", "year", "month", "day", "hour", "minute", "reasons"
+    )
+
+
+def distinct_payers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct paying accounts per transfer date."""
+    c = _conformed(TableFolder(spark, folder))
+    legs = c.select("dat_trsf_pix", F.explode(RP.leg_values("debitos", RP.LEG_ACCOUNT)).alias("account"))
+    return AP.distinct_per_group(legs, "dat_trsf_pix", "account", 0.01, "payers_estimate")
+
+
+def amount_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, p90 and p99 of transfer amounts per channel."""
+    c = _conformed(TableFolder(spark, folder))
+    pairs = c.select(
+        F.col("txt_mens_trsf_spi.codigo_canal").alias("codigo_canal"), "cod_idef_trsf_spi", F.col(RP.AMOUNT).alias("amount")
+    ).where(F.col("amount").isNotNull()).distinct()
+    q = AP.quantiles_per_group(pairs, "codigo_canal", "amount", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+    return q.select("codigo_canal", F.col("n").alias("n_transfers"), "p50", "p90", "p99")
+
+
+def payee_key_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment keys receiving at least 1% of all credit legs, with their share."""
+    ev = TableFolder(spark, folder).events
+    keys = ev.select(F.explode(RP.leg_values("creditos", RP.LEG_KEY)).alias("chave_dict"))
+    hh = AP.heavy_hitters(keys, "chave_dict", 0.01)
+    return hh.select("chave_dict", F.col("share").alias("est_share"))
+
+
+def account_flow_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts linked by credited transfers grouped into connected components."""
+    c = _conformed(TableFolder(spark, folder))
+    pairs = RP.leg_pairs(
+        RP.only_credited(c.select(RP.ID, RP.STATUS, "txt_mens_trsf_spi")),
+        {"payer": RP.LEG_ACCOUNT},
+        {"payee": RP.LEG_ACCOUNT},
+        [RP.ID],
+    )
+    comp = GR.connected_components(pairs, "payer", "payee")
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return comp.join(sizes, "component").select(
+        F.col("node").alias("account"), F.col("component").alias("component_id"), "component_size"
+    )

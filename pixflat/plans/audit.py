@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixflat import HOUR_KEYS
+from pixflat.functions.clock import ntz_literal
 
 
 def hour_grid(spark, first_hour: datetime, last_hour: datetime) -> DataFrame:
@@ -16,8 +17,8 @@ def hour_grid(spark, first_hour: datetime, last_hour: datetime) -> DataFrame:
     return spark.range(1).select(
         F.explode(
             F.sequence(
-                F.lit(first_hour).cast("timestamp_ntz"),
-                F.lit(last_hour).cast("timestamp_ntz"),
+                ntz_literal(first_hour),
+                ntz_literal(last_hour),
                 F.expr("INTERVAL 1 HOUR"),
             )
         ).alias("h")
