@@ -24,6 +24,7 @@ from pixflat.operators import enrich as E
 from pixflat.operators import graph as GR
 from pixflat.operators import members as MB
 from pixflat.operators import reshape as R
+from pixflat.plans import backfill as BF
 from pixflat.plans import lifecycle as LC
 from pixflat.plans import members as M
 from pixflat.plans import quality as Q
@@ -416,3 +417,111 @@ def account_flow_components(spark: SparkSession, folder: str) -> DataFrame:
     return comp.join(sizes, "component").select(
         F.col("node").alias("account"), F.col("component").alias("component_id"), "component_size"
     )
+
+
+# ---------------------------------------------------------------- sinks over several hours
+
+DAY = datetime(2024, 1, 10)
+
+
+def _wide_of_hours(t: TableFolder, first_hour: int, last_hour: int) -> DataFrame:
+    """Wide rows of the arrival hours ``first_hour..last_hour`` of 2024-01-10, each built
+    as its own hourly run (partition = arrival hour), members from the registry."""
+    rows = t.events.where(
+        (F.col("year") == DAY.year) & (F.col("month") == DAY.month) & (F.col("day") == DAY.day)
+        & F.col("hour").between(first_hour, last_hour)
+    )
+    members = MB.filter_active_members(t.registry, HOME_CODE)
+    return W.build_wide_table(rows, t.event_schema, members, HOME_CODE, None)
+
+
+def sink_overwrite_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """A day of hourly partitions, then hours 06-08 rewritten with partition overwrite."""
+    t = TableFolder(spark, folder)
+    out = scratch_path(spark, "wide")
+    SK.sink_partitioned_append(_wide_of_hours(t, 0, 23), out)
+    SK.sink_overwrite_partitions(_wide_of_hours(t, 6, 8), out)
+    return W.rows_per_transfer_hour(SK.read_partitioned(spark, out, _wide_schema(spark, t)))
+
+
+def sink_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """A day of hourly partitions, then the whole table replaced by hours 06-08."""
+    t = TableFolder(spark, folder)
+    out = scratch_path(spark, "wide")
+    SK.sink_partitioned_append(_wide_of_hours(t, 0, 23), out)
+    SK.sink_full_refresh(_wide_of_hours(t, 6, 8), out)
+    return W.rows_per_transfer_hour(SK.read_partitioned(spark, out, _wide_schema(spark, t)))
+
+
+def _table_name(prefix: str) -> str:
+    import uuid
+
+    return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def sink_catalog_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour 06 written as a new catalog table, hour 07 appended with an extra column."""
+    t = TableFolder(spark, folder)
+    members = MB.filter_active_members(t.registry, HOME_CODE)
+    table, out = _table_name("wide_table"), scratch_path(spark, "wide")
+    for run_ts, extra in ((datetime(2024, 1, 10, 10, 0), ()), (datetime(2024, 1, 10, 11, 0), ("txt_orig_sist",))):
+        part = RunClock(run_ts, LAG_HOURS).partition
+        wide = W.build_wide_table(_hour_events(t, run_ts), t.event_schema, members, HOME_CODE, part, extra_columns=extra)
+        SK.sink_catalog_table(wide, table, out)
+    back = spark.table(table)
+    return back.groupBy(*W.WIDE_KEY_COLUMNS, "txt_orig_sist").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def recover_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours 06-08 written as plain folders, a table declared over them, then its
+    partitions recovered; returns what the table holds afterwards."""
+    t = TableFolder(spark, folder)
+    out = scratch_path(spark, "wide")
+    SK.sink_partitioned_append(_wide_of_hours(t, 6, 8), out)
+    table = _table_name("wide_table")
+    SK.declare_external_table(spark, table, out, _wide_schema(spark, t))
+    SK.recover_partitions(spark, table)
+    return W.rows_per_transfer_hour(spark.table(table))
+
+
+def publish_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Three hourly runs (one repeated) reconciled against their raw input, 05h-08h."""
+    t = TableFolder(spark, folder)
+    out, store = scratch_path(spark, "wide"), scratch_path(spark, "snapshots")
+    for run_ts in (datetime(2024, 1, 10, 10, 15), datetime(2024, 1, 10, 10, 15), datetime(2024, 1, 10, 11, 15)):
+        _publish(spark, t, run_ts, out, store)
+    from pixflat.plans.audit import hour_grid
+
+    hours = hour_grid(spark, datetime(2024, 1, 10, 5), datetime(2024, 1, 10, 8))
+    published = SK.read_partitioned(spark, out, _wide_schema(spark, t))
+    return W.publish_reconciliation(t.events, published, hours)
+
+
+def backfill_hour_range(
+    spark: SparkSession,
+    folder: str,
+    first_hour: datetime = datetime(2024, 1, 1, 0),
+    last_hour: datetime = datetime(2024, 1, 31, 23),
+    hours_per_chunk: int = 168,
+) -> DataFrame:
+    """Every arrival hour of January 2024 published into its own partition, resumably,
+    a week of hours per job."""
+    t = TableFolder(spark, folder)
+    out, progress, store = scratch_path(spark, "wide"), scratch_path(spark, "progress"), scratch_path(spark, "snapshots")
+    snaps = t.snapshots.select("cache_month", "ispb_participante", "dat_hor_grav")
+
+    by_month: dict[str, DataFrame] = {}
+
+    def members_for(run_ts: datetime) -> DataFrame:
+        month = run_ts.strftime("%Y-%m")
+        if month not in by_month:
+            saved = S.read_snapshot_store(spark, store).withColumn("dat_hor_grav", F.lit(None).cast("timestamp_ntz"))
+            got = M.monthly_snapshot_cache(snaps.unionByName(saved), t.registry, run_ts, HOME_CODE, store)
+            by_month[month] = MB.member_lookup(got.members)
+        return by_month[month]
+
+    BF.backfill_hour_range(
+        spark, t.events, t.event_schema, members_for, out, progress, first_hour, last_hour, HOME_CODE, LAG_HOURS,
+        hours_per_chunk=hours_per_chunk,
+    )
+    return W.rows_per_transfer_hour(SK.read_partitioned(spark, out, _wide_schema(spark, t)))

@@ -37,9 +37,10 @@ def build_wide_table(
     schema: T.StructType,
     members: DataFrame,
     home_code: str,
-    partition: dict[str, int],
+    partition: dict[str, int] | None,
     fan_out: bool = True,
     observe: dict[str, Observation] | None = None,
+    extra_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """The whole transformation from nested events to the published contract.
 
@@ -48,13 +49,21 @@ def build_wide_table(
     Catalyst collapses it into scan + two generators + projections; no event row is
     shuffled. ``observe`` may hold Observations named ``enriched`` and ``projected`` that
     count rows at those points during whatever action runs the plan.
+
+    ``partition`` stamps every row with one run's output hour; ``None`` keeps each row's
+    own arrival hour columns, which builds many hourly runs in one pass (backfills).
+    ``extra_columns`` are published after the contract columns when present.
     """
     observe = observe or {}
     pairs = conformed_pairs(events, schema, home_code)
-    enriched = stamp_partitions(enrich_transfers(pairs, members, home_code), partition)
+    enriched = enrich_transfers(pairs, members, home_code)
+    if partition is not None:
+        enriched = stamp_partitions(enriched, partition)
     if "enriched" in observe:
         enriched = enriched.observe(observe["enriched"], F.count(F.lit(1)).alias("n_rows"))
-    projected = select_present(rename_by_mapping(enriched, WIDE_MAPPING, fan_out), WIDE_MAPPING, WIDE_PASSTHROUGH)
+    projected = select_present(
+        rename_by_mapping(enriched, WIDE_MAPPING, fan_out), WIDE_MAPPING, WIDE_PASSTHROUGH + tuple(extra_columns)
+    )
     if "projected" in observe:
         projected = projected.observe(observe["projected"], F.count(F.lit(1)).alias("n_rows"))
     return amount_to_string(projected)
@@ -108,6 +117,35 @@ def publish_wide_table(
 WIDE_KEY_COLUMNS = ("cod_idef_trsf_spi",) + HOUR_KEYS
 
 
+def expected_rows(events: DataFrame) -> F.Column:
+    """Wide rows an event yields: ``max(1, debit legs) * max(1, credit legs)``."""
+    d = F.coalesce(F.size("txt_mens_trsf_spi.debitos"), F.lit(0))
+    c = F.coalesce(F.size("txt_mens_trsf_spi.creditos"), F.lit(0))
+    return (F.greatest(F.lit(1), d) * F.greatest(F.lit(1), c)).cast("bigint")
+
+
+def publish_reconciliation(raw_events: DataFrame, published: DataFrame, hours: DataFrame) -> DataFrame:
+    """Per hour of ``hours`` (year, month, day, hour): the wide rows its raw arrivals
+    should produce, the rows its published partition holds, and a status: ok,
+    duplicated (a whole multiple of at least 2), missing (nothing published) or mismatch.
+
+    Both sides are reduced to one count per hour before they meet, so the join is tiny.
+    """
+    keys = list(HOUR_KEYS)
+    exp = raw_events.groupBy(*keys).agg(F.sum(expected_rows(raw_events)).alias("expected_rows"))
+    pub = published.groupBy(*keys).agg(F.count(F.lit(1)).alias("published_rows"))
+    j = hours.join(exp, keys, "left").join(pub, keys, "left")
+    e = F.coalesce("expected_rows", F.lit(0)).cast("bigint")
+    p = F.coalesce("published_rows", F.lit(0)).cast("bigint")
+    status = (
+        F.when(p == e, "ok")
+        .when((e > 0) & (p >= 2 * e) & (p % F.greatest(e, F.lit(1)) == 0), "duplicated")
+        .when((p == 0) & (e > 0), "missing")
+        .otherwise("mismatch")
+    )
+    return j.select(*keys, e.alias("expected_rows"), p.alias("published_rows"), status.alias("status"))
+
+
 def rows_per_transfer_hour(wide: DataFrame) -> DataFrame:
     """Row count per (transfer id, year, month, day, hour): the summary used to check what
     a sink holds. A NULL id is its own group."""
