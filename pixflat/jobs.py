@@ -30,7 +30,7 @@ from pixflat.plans import members as M
 from pixflat.plans import quality as Q
 from pixflat.plans import reports as RP
 from pixflat.plans import wide_table as W
-from pixflat.session import scratch_path
+from pixflat.session import list_children, path_exists, scratch_path
 from pixflat.sinks import parquet as SK
 from pixflat.sinks import snapshot as SN
 from pixflat.sources import snapshots as S
@@ -60,7 +60,7 @@ def _stamped(t: TableFolder) -> DataFrame:
 def flatten_structs(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed events with every struct leaf lifted to a top-level column."""
     t = TableFolder(spark, folder)
-    return R.flatten_structs(CF.conform_types(t.events, t.event_schema))
+    return CF.conform_flat(t.events, t.event_schema)
 
 
 def explode_keep_empty(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,11 +217,12 @@ def _publish(spark: SparkSession, t: TableFolder, run_ts: datetime, out: str, st
     )
 
 
-def _wide_schema(spark: SparkSession, t: TableFolder):
-    empty = t.events.limit(0)
-    return W.build_wide_table(
-        empty, t.event_schema, spark.createDataFrame([], "member_code string"), HOME_CODE, RunClock(RUN_TS, LAG_HOURS).partition
-    ).schema
+def _written_rows(spark: SparkSession, path: str, extra: str = "") -> DataFrame:
+    """The wide rows a sink folder holds (its files' own schema), or none if nothing was
+    ever written there."""
+    if path_exists(spark, path) and any(not c.startswith(("_", ".")) for c in list_children(spark, path)):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], "cod_idef_trsf_spi string, year int, month int, day int, hour int" + extra)
 
 
 def publish_wide_table(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
@@ -229,7 +230,7 @@ def publish_wide_table(spark: SparkSession, folder: str, run_ts: datetime = RUN_
     t = TableFolder(spark, folder)
     out = scratch_path(spark, "wide")
     _publish(spark, t, run_ts, out, scratch_path(spark, "snapshots"))
-    return W.rows_per_transfer_hour(SK.read_partitioned(spark, out, _wide_schema(spark, t)))
+    return W.rows_per_transfer_hour(_written_rows(spark, out))
 
 
 def stage_row_counts(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
@@ -249,7 +250,7 @@ def sink_partitioned_append(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "wide")
     SK.sink_partitioned_append(wide, out)
     SK.sink_partitioned_append(wide, out)
-    return W.rows_per_transfer_hour(SK.read_partitioned(spark, out, _wide_schema(spark, t)))
+    return W.rows_per_transfer_hour(_written_rows(spark, out))
 
 
 def skip_if_empty(spark: SparkSession, folder: str) -> DataFrame:
@@ -441,7 +442,7 @@ def sink_overwrite_partitions(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "wide")
     SK.sink_partitioned_append(_wide_of_hours(t, 0, 23), out)
     SK.sink_overwrite_partitions(_wide_of_hours(t, 6, 8), out)
-    return W.rows_per_transfer_hour(SK.read_partitioned(spark, out, _wide_schema(spark, t)))
+    return W.rows_per_transfer_hour(_written_rows(spark, out))
 
 
 def sink_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -450,7 +451,7 @@ def sink_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "wide")
     SK.sink_partitioned_append(_wide_of_hours(t, 0, 23), out)
     SK.sink_full_refresh(_wide_of_hours(t, 6, 8), out)
-    return W.rows_per_transfer_hour(SK.read_partitioned(spark, out, _wide_schema(spark, t)))
+    return W.rows_per_transfer_hour(_written_rows(spark, out))
 
 
 def _table_name(prefix: str) -> str:
@@ -477,9 +478,10 @@ def recover_partitions(spark: SparkSession, folder: str) -> DataFrame:
     partitions recovered; returns what the table holds afterwards."""
     t = TableFolder(spark, folder)
     out = scratch_path(spark, "wide")
-    SK.sink_partitioned_append(_wide_of_hours(t, 6, 8), out)
+    wide = _wide_of_hours(t, 6, 8)
+    SK.sink_partitioned_append(wide, out)
     table = _table_name("wide_table")
-    SK.declare_external_table(spark, table, out, _wide_schema(spark, t))
+    SK.declare_external_table(spark, table, out, wide.schema)
     SK.recover_partitions(spark, table)
     return W.rows_per_transfer_hour(spark.table(table))
 
@@ -493,7 +495,7 @@ def publish_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     from pixflat.plans.audit import hour_grid
 
     hours = hour_grid(spark, datetime(2024, 1, 10, 5), datetime(2024, 1, 10, 8))
-    published = SK.read_partitioned(spark, out, _wide_schema(spark, t))
+    published = _written_rows(spark, out)
     return W.publish_reconciliation(t.events, published, hours)
 
 
@@ -524,4 +526,4 @@ def backfill_hour_range(
         spark, t.events, t.event_schema, members_for, out, progress, first_hour, last_hour, HOME_CODE, LAG_HOURS,
         hours_per_chunk=hours_per_chunk,
     )
-    return W.rows_per_transfer_hour(SK.read_partitioned(spark, out, _wide_schema(spark, t)))
+    return W.rows_per_transfer_hour(_written_rows(spark, out))

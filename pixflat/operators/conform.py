@@ -104,6 +104,54 @@ def conform_types(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.selectExpr(*exprs)
 
 
+def conformed_schema(src: T.StructType, schema: T.StructType) -> T.StructType:
+    """The schema :func:`conform_types` produces: input column order, declared types."""
+    declared = {f.name.lower(): f for f in schema.fields}
+    return T.StructType(
+        [T.StructField(f.name, declared[f.name.lower()].dataType if f.name.lower() in declared else f.dataType, True) for f in src.fields]
+    )
+
+
+def _source_leaf(src: T.StructType, path: tuple[str, ...]) -> tuple[str, T.DataType] | None:
+    """SQL path and type of ``path`` in the input, matching names as conforming does."""
+    dt: T.DataType = src
+    parts = []
+    for name in path:
+        if not isinstance(dt, T.StructType):
+            return None
+        f = _find(dt.fields, name)
+        if f is None:
+            return None
+        parts.append(quote(f.name))
+        dt = f.dataType
+    return ".".join(parts), dt
+
+
+def conform_flat(df: DataFrame, schema: T.StructType, sep: str = "_") -> DataFrame:
+    """``flatten_structs(conform_types(df, schema))`` as one projection.
+
+    Each flat leaf of the conformed schema is read straight from its input path and cast
+    there, so no intermediate struct is rebuilt (and leg arrays are not copied) per row.
+    """
+    from pixflat.operators.reshape import check_flat_names, flat_leaves
+
+    missing = [f.name for f in schema.fields if _find(df.schema.fields, f.name) is None]
+    if missing:
+        raise ValueError(f"input lacks declared columns: {missing}")
+    target = conformed_schema(df.schema, schema)
+    leaves = flat_leaves(target, sep)
+    check_flat_names(leaves)
+    exprs = []
+    for path, name in leaves:
+        dst = target
+        for part in path:
+            dst = dst[part].dataType
+        found = _source_leaf(df.schema, path)
+        value = _null(dst) if found is None else conform_sql(found[0], found[1], dst)
+        exprs.append(f"{value} AS {quote(name)}")
+    return df.selectExpr(*exprs)
+
+
 def prune_schema(schema: T.StructType, paths: list[str]) -> T.StructType:
     """``schema`` cut down to the given dotted leaf or struct paths (list elements continue
     the path), so conforming only what a report reads keeps the scan narrow."""

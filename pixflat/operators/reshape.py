@@ -34,6 +34,16 @@ def flat_leaves(schema: T.StructType, sep: str = "_") -> list[tuple[tuple[str, .
     return out
 
 
+def check_flat_names(leaves: list[tuple[tuple[str, ...], str]]) -> None:
+    """Raise when two leaves would get the same flat name (``a.b`` beside ``a_b``)."""
+    seen: dict[str, tuple[str, ...]] = {}
+    for path, name in leaves:
+        key = name.lower()
+        if key in seen:
+            raise ValueError(f"flattened name {name!r} is produced by both {seen[key]} and {path}")
+        seen[key] = path
+
+
 def _leaf_sql(path: tuple[str, ...]) -> str:
     return ".".join(quote(p) for p in path)
 
@@ -45,12 +55,7 @@ def flatten_structs(df: DataFrame, sep: str = "_") -> DataFrame:
     would get the same flat name (``a.b`` beside ``a_b``) raise instead of silently clashing.
     """
     leaves = flat_leaves(df.schema, sep)
-    seen: dict[str, tuple[str, ...]] = {}
-    for path, name in leaves:
-        key = name.lower()
-        if key in seen:
-            raise ValueError(f"flattened name {name!r} is produced by both {seen[key]} and {path}")
-        seen[key] = path
+    check_flat_names(leaves)
     return df.selectExpr(*[f"{_leaf_sql(path)} AS {quote(name)}" for path, name in leaves])
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from pixflat import HOUR_KEYS
 from pixflat.functions.clock import RunClock
-from pixflat.operators.conform import conform_types
+from pixflat.operators.conform import conform_flat
 from pixflat.operators.contract import (
     CONSTANT_COLUMN,
     WIDE_MAPPING,
@@ -22,14 +22,15 @@ from pixflat.operators.contract import (
     select_present,
 )
 from pixflat.operators.enrich import enrich_transfers, stamp_partitions
-from pixflat.operators.reshape import expand_leg_pairs, flatten_structs
+from pixflat.operators.reshape import expand_leg_pairs
 from pixflat.sinks.parquet import add_partition, sink_partitioned_append
 
 
 def conformed_pairs(events: DataFrame, schema: T.StructType, home_code: str) -> DataFrame:
-    """Conform, add the constant home-code column, flatten and expand the leg pairs."""
-    conformed = add_constant(conform_types(events, schema), CONSTANT_COLUMN, home_code)
-    return expand_leg_pairs(flatten_structs(conformed))
+    """Conform and flatten (one projection), add the constant home-code column and
+    expand the leg pairs."""
+    flat = add_constant(conform_flat(events, schema), CONSTANT_COLUMN, home_code)
+    return expand_leg_pairs(flat)
 
 
 def build_wide_table(
