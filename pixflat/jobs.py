@@ -29,6 +29,7 @@ from pixflat.plans import lifecycle as LC
 from pixflat.plans import members as M
 from pixflat.plans import quality as Q
 from pixflat.plans import reports as RP
+from pixflat.plans import state as ST
 from pixflat.plans import wide_table as W
 from pixflat.session import list_children, path_exists, scratch_path
 from pixflat.sinks import parquet as SK
@@ -527,3 +528,19 @@ def backfill_hour_range(
         hours_per_chunk=hours_per_chunk,
     )
     return W.rows_per_transfer_hour(_written_rows(spark, out))
+
+
+def upsert_transfer_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Every arrival hour of January 2024 merged, in order, into a keyed transfer-state
+    table (a week of hourly batches written per job, compacted weekly); returns the table."""
+    from datetime import timedelta
+
+    t = TableFolder(spark, folder)
+    root = scratch_path(spark, "transfer-state")
+    hours = [datetime(2024, 1, 1) + timedelta(hours=i) for i in range(31 * 24)]
+    for week in range(0, len(hours), 168):
+        ST.merge_hour_batches(spark, root, t.events, hours[week : week + 168], hours_per_job=168)
+        ST.compact_transfer_state(spark, root)
+    # replaying the last day changes nothing: its batches are already committed
+    ST.merge_hour_batches(spark, root, t.events, hours[-24:])
+    return ST.read_transfer_state(spark, root)
