@@ -276,7 +276,10 @@ def hourly_status_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def scope_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Transfers and amounts per transfer date and scope."""
-    return RP.scope_daily_volume(_enriched(TableFolder(spark, folder)))
+    t = TableFolder(spark, folder)
+    keep = [RP.ID, "dat_trsf_pix", F.col(RP.AMOUNT).alias("txt_mens_trsf_spi_valor")]
+    pairs = RP.pair_scopes(_conformed(t), MB.filter_active_members(t.registry, HOME_CODE), HOME_CODE, keep)
+    return RP.scope_daily_volume(pairs)
 
 
 def participant_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:

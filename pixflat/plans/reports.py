@@ -80,6 +80,21 @@ def hourly_status_counts(events: DataFrame) -> DataFrame:
     )
 
 
+def pair_scopes(conformed: DataFrame, members: DataFrame, home_code: str, keep: list) -> DataFrame:
+    """Leg pairs reduced to the ``keep`` columns plus ``debit_code``, ``credit_code`` and
+    the pair's scope (column ``txt_mens_trsf_spi_nom_tipo_oper_finn``), reading only the two
+    leg codes instead of whole legs. Same rule as the wide table's enrichment."""
+    from pixflat.functions.scope import classify_scope
+    from pixflat.operators.members import flag_membership, member_lookup
+
+    pairs = leg_pairs(conformed, {"debit_code": LEG_CODE}, {"credit_code": LEG_CODE}, keep)
+    lookup = member_lookup(members)
+    pairs = flag_membership(pairs, "debit_code", members, home_code, "debit_inside", lookup=lookup)
+    pairs = flag_membership(pairs, "credit_code", members, home_code, "credit_inside", lookup=lookup)
+    scope = classify_scope("debit_code", "credit_code", "debit_inside", "credit_inside")
+    return pairs.withColumn("txt_mens_trsf_spi_nom_tipo_oper_finn", scope).drop("debit_inside", "credit_inside")
+
+
 def scope_daily_volume(enriched_pairs: DataFrame) -> DataFrame:
     """Per transfer date and scope: distinct transfers and their amount counted once."""
     df = enriched_pairs.select(
