@@ -227,11 +227,14 @@ def _written_rows(spark: SparkSession, path: str, extra: str = "") -> DataFrame:
 
 
 def publish_wide_table(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
-    """One hourly run into a fresh table; returns rows per transfer and hour it added."""
+    """One hourly run into a fresh catalog table; returns, read by table name, the rows per
+    transfer and hour it added."""
     t = TableFolder(spark, folder)
-    out = scratch_path(spark, "wide")
-    _publish(spark, t, run_ts, out, scratch_path(spark, "snapshots"))
-    return W.rows_per_transfer_hour(_written_rows(spark, out))
+    out, table = scratch_path(spark, "wide"), _table_name("wide_table")
+    report = _publish(spark, t, run_ts, out, scratch_path(spark, "snapshots"), table=table)
+    if not report.written:
+        return _written_rows(spark, out)
+    return W.rows_per_transfer_hour(spark.table(table))
 
 
 def stage_row_counts(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:

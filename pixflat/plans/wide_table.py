@@ -23,7 +23,7 @@ from pixflat.operators.contract import (
 )
 from pixflat.operators.enrich import enrich_transfers, stamp_partitions
 from pixflat.operators.reshape import expand_leg_pairs
-from pixflat.sinks.parquet import add_partition, sink_partitioned_append
+from pixflat.sinks.parquet import add_partition, declare_external_table, sink_partitioned_append
 
 
 def conformed_pairs(events: DataFrame, schema: T.StructType, home_code: str) -> DataFrame:
@@ -97,7 +97,8 @@ def publish_wide_table(
 
     Skips everything when the hour has no rows. Otherwise builds the wide rows, writes them
     with ``writer`` (append by default) under the run's hour partition and, when ``table``
-    is given, registers that one partition in the catalog. Row counts per stage are
+    is given, registers that one partition in the catalog (declaring the table over
+    ``output_path`` on its first run) without listing the table. Row counts per stage are
     collected by Observations during the single write job, not by extra passes.
     """
     clock = RunClock(run_ts, lag_hours)
@@ -110,7 +111,10 @@ def publish_wide_table(
     wide = wide.observe(obs["written"], F.count(F.lit(1)).alias("n_rows"))
     writer(wide, output_path)
     if table is not None:
+        if not spark.catalog.tableExists(table):
+            declare_external_table(spark, table, output_path, wide.schema)
         add_partition(spark, table, part)
+        spark.catalog.refreshTable(table)
     counts = {k: int(o.get.get("n_rows", 0)) for k, o in obs.items()}
     return PublishReport(run_ts, part, True, counts)
 
