@@ -550,3 +550,14 @@ def upsert_transfer_state(spark: SparkSession, folder: str) -> DataFrame:
     # replaying the last day changes nothing: its batches are already committed
     ST.merge_hour_batches(spark, root, t.events, hours[-24:])
     return ST.read_transfer_state(spark, root)
+
+
+def flag_membership(spark: SparkSession, folder: str) -> DataFrame:
+    """Every leg pair with whether each side's participant is inside the home institution
+    (home code or active member); the pair count is unchanged."""
+    t = TableFolder(spark, folder)
+    members = MB.filter_active_members(t.registry, HOME_CODE)
+    pairs = RP.leg_pairs(t.events, {"debit_code": RP.LEG_CODE}, {"credit_code": RP.LEG_CODE}, [RP.ID])
+    lookup = MB.member_lookup(members)
+    pairs = MB.flag_membership(pairs, "debit_code", members, HOME_CODE, "debit_inside", lookup=lookup)
+    return MB.flag_membership(pairs, "credit_code", members, HOME_CODE, "credit_inside", lookup=lookup)
