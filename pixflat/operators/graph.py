@@ -1,11 +1,11 @@
 """Connected components of an undirected edge list, as iterated DataFrame joins.
 
-Each round does min-label propagation over the edges and then pointer jumping
-(label <- label of label), which halves path lengths so rounds grow with the log of the
-component diameter, not with the diameter. Every round's labels are checkpointed to the
-session's shared checkpoint folder to cut lineage, so a lost executor recomputes at most
-one round. Hubs (one account linked to a tenth of all others) are handled by map-side
-partial aggregation of the minimum and by AQE's skew-join splitting.
+In each round every node hands the smallest label among its neighbours to itself and to the
+node that its own label names, and then follows its label's label. Handing labels to the
+named node merges whole trees at once, so rounds grow with the logarithm of the component's
+diameter. Every round is checkpointed to the session's shared checkpoint folder, so a lost
+executor recomputes at most one round. Hubs (one account linked to a tenth of all others)
+are handled by map-side partial aggregation of the minimum and by AQE's skew-join splitting.
 """
 
 from __future__ import annotations
@@ -14,35 +14,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component`` for every node with an edge: the component is the smallest node
     id (binary order) reachable from it. Self-edges are allowed."""
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
     both = e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
     labels = labels.select("node", F.least("node", "label").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        # propagate: each node takes the smallest label among itself and its neighbours
-        msgs = both.join(labels, both["a"] == labels["node"]).select(F.col("b").alias("node"), F.col("label").alias("m"))
-        prop = (
-            labels.select("node", F.col("label").alias("m"))
-            .union(msgs)
-            .groupBy("node")
-            .agg(F.min("m").alias("label"))
-        )
-        # pointer jumping: label <- label of label
-        parent = prop.select(F.col("node").alias("p"), F.col("label").alias("pl"))
-        jumped = prop.join(parent, prop["label"] == parent["p"], "left").select(
-            "node", F.least("label", F.coalesce("pl", "label")).alias("label")
-        )
+    while True:
+        near = both.join(labels, both["b"] == labels["node"]).groupBy(F.col("a").alias("node")).agg(F.min("label").alias("m"))
+        offers = labels.join(near, "node").select("node", "label", F.least("label", "m").alias("m"))
+        heard = offers.select("node", "m").union(offers.select(F.col("label").alias("node"), "m"))
+        merged = heard.groupBy("node").agg(F.min("m").alias("label"))
+        parent = merged.select(F.col("node").alias("p"), F.col("label").alias("pl"))
+        jumped = merged.join(parent, merged["label"] == parent["p"]).select("node", F.least("label", "pl").alias("label"))
         new = jumped.checkpoint()
-        changed = (
-            new.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
+        old = labels.withColumnRenamed("label", "old")
+        changed = not new.join(old, "node").where(F.col("label") != F.col("old")).isEmpty()
         labels = new
-        if changed == 0:
+        if not changed:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
