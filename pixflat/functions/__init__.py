@@ -3,7 +3,7 @@
 from pixflat.functions.status import SETTLEMENT_RULES, settlement_code
 from pixflat.functions.scope import classify_scope, pick_transferred_account
 from pixflat.functions.clock import RunClock, run_clock_columns
-from pixflat.functions.jsonarray import json_array_elements, json_array_codes
+from pixflat.functions.jsonarray import json_array_elements
 
 __all__ = [
     "SETTLEMENT_RULES",
@@ -13,5 +13,4 @@ __all__ = [
     "RunClock",
     "run_clock_columns",
     "json_array_elements",
-    "json_array_codes",
 ]

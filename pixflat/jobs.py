@@ -9,10 +9,12 @@ checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pixflat import HOME_CODE, LAG_HOURS
 from pixflat.functions.clock import RunClock, run_clock_columns
@@ -38,6 +40,8 @@ from pixflat.sources import snapshots as S
 from pixflat.sources.events import rows_of_partition
 from pixflat.sources.tables import TableFolder
 
+log = logging.getLogger(__name__)
+
 RUN_TS = datetime(2024, 1, 11, 14, 15)
 """Standard run time of the single-run jobs (publishes arrival hour 2024-01-11 10h)."""
 
@@ -58,6 +62,24 @@ def _stamped(t: TableFolder) -> DataFrame:
 # ---------------------------------------------------------------- wide table stages
 
 
+def conform_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw events with every column, at any depth, cast to its declared type."""
+    t = TableFolder(spark, folder)
+    return CF.conform_types(t.events, t.event_schema)
+
+
+def add_constant(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw events with the home institution's code as settling participant."""
+    rows = CT.add_constant(TableFolder(spark, folder).events, CT.CONSTANT_COLUMN, HOME_CODE)
+    return rows.select("cod_idef_trsf_spi", "dat_hor_evnt", CT.CONSTANT_COLUMN)
+
+
+def stamp_partitions(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """The raw events with the output hour of one run in place of their arrival hour."""
+    rows = E.stamp_partitions(TableFolder(spark, folder).events, RunClock(run_ts, LAG_HOURS).partition)
+    return rows.select("cod_idef_trsf_spi", "dat_hor_evnt", "year", "month", "day", "hour", "minute")
+
+
 def flatten_structs(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed events with every struct leaf lifted to a top-level column."""
     t = TableFolder(spark, folder)
@@ -269,7 +291,8 @@ def skip_if_empty(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _conformed(t: TableFolder) -> DataFrame:
-    return CF.conform_types(t.events, t.event_schema)
+    """The events with declared types, for reports that read single leaves of the messages."""
+    return CF.conform_types(t.events, t.event_schema, null_structs=False)
 
 
 def hourly_status_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,7 +320,9 @@ def top_payees(spark: SparkSession, folder: str) -> DataFrame:
 
 def payee_hourly_fan_in(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct payers and transfers per payee account and creation hour."""
-    return RP.payee_hourly_fan_in(_conformed(TableFolder(spark, folder)))
+    t = TableFolder(spark, folder)
+    created = T.StructType([t.event_schema["dat_hor_cria_trsf_finn_insn"]])
+    return RP.payee_hourly_fan_in(CF.conform_types(t.events, created))
 
 
 def rejection_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,9 +363,21 @@ def member_activity(spark: SparkSession, folder: str) -> DataFrame:
     return RP.member_activity(_conformed(t), MB.filter_active_members(t.registry, HOME_CODE))
 
 
+def credit_delay_by_participant(spark: SparkSession, folder: str) -> DataFrame:
+    """How long transfers take from debit-side to credit-side settlement, per payee participant."""
+    return RP.credit_delay_by_participant(TableFolder(spark, folder).events)
+
+
+def pass_through_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that send money on within an hour of receiving it."""
+    return RP.pass_through_accounts(TableFolder(spark, folder).events)
+
+
 def withdrawal_agent_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Cash withdrawal and change transfers per cash agent and agent type."""
-    return RP.withdrawal_agent_summary(_conformed(TableFolder(spark, folder)))
+    t = TableFolder(spark, folder)
+    cash = t.events.where(F.col(RP.CASH).isNotNull())
+    return RP.withdrawal_agent_summary(CF.conform_flat(cash, t.event_schema))
 
 
 def latest_status_per_transfer(spark: SparkSession, folder: str) -> DataFrame:
@@ -380,8 +417,10 @@ def validate_raw_events(spark: SparkSession, folder: str) -> DataFrame:
     folders and the per-row reasons returned."""
     t = TableFolder(spark, folder)
     checked = Q.validate_raw_events(t.events, t.event_schema)
-    Q.route_validated(checked, scratch_path(spark, "validated"))
-    return checked.select(
+    routed = scratch_path(spark, "validated")
+    counts = Q.route_validated(checked, routed)
+    log.info("raw events: %(valid)d valid, %(invalid)d invalid", counts)
+    return spark.read.schema(checked.schema).parquet(routed).select(
         "cod_idef_trsf_spi", "cod_situ_trsf_spi", "dat_hor_evnt", "year", "month", "day", "hour", "minute", "reasons"
     )
 
@@ -517,16 +556,12 @@ def backfill_hour_range(
     a week of hours per job."""
     t = TableFolder(spark, folder)
     out, progress, store = scratch_path(spark, "wide"), scratch_path(spark, "progress"), scratch_path(spark, "snapshots")
-    snaps = t.snapshots.select("cache_month", "ispb_participante", "dat_hor_grav")
-
     by_month: dict[str, DataFrame] = {}
 
     def members_for(run_ts: datetime) -> DataFrame:
         month = run_ts.strftime("%Y-%m")
         if month not in by_month:
-            saved = S.read_snapshot_store(spark, store).withColumn("dat_hor_grav", F.lit(None).cast("timestamp_ntz"))
-            got = M.monthly_snapshot_cache(snaps.unionByName(saved), t.registry, run_ts, HOME_CODE, store)
-            by_month[month] = MB.member_lookup(got.members)
+            by_month[month] = MB.member_lookup(_members_for(t, run_ts, store))
         return by_month[month]
 
     BF.backfill_hour_range(
@@ -537,13 +572,11 @@ def backfill_hour_range(
 
 
 def upsert_transfer_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Every arrival hour of January 2024 merged, in order, into a keyed transfer-state
+    """Every arrival hour of the raw table merged, in order, into a keyed transfer-state
     table (a week of hourly batches written per job, compacted weekly); returns the table."""
-    from datetime import timedelta
-
     t = TableFolder(spark, folder)
     root = scratch_path(spark, "transfer-state")
-    hours = [datetime(2024, 1, 1) + timedelta(hours=i) for i in range(31 * 24)]
+    hours = sorted(datetime(*r) for r in t.events.select("year", "month", "day", "hour").dropna().distinct().collect())
     for week in range(0, len(hours), 168):
         ST.merge_hour_batches(spark, root, t.events, hours[week : week + 168], hours_per_job=168)
         ST.compact_transfer_state(spark, root)

@@ -52,13 +52,15 @@ def _null(dt: T.DataType) -> str:
     return f"CAST(NULL AS {dt.simpleString()})"
 
 
-def conform_sql(expr: str, src: T.DataType, dst: T.DataType, depth: int = 0) -> str:
+def conform_sql(expr: str, src: T.DataType, dst: T.DataType, depth: int = 0, null_structs: bool = True) -> str:
     """SQL text casting ``expr`` (of type ``src``) to ``dst``, matching struct fields by name.
 
     Missing nested fields become NULL, undeclared nested fields are dropped, a NULL struct
     stays NULL, arrays and maps convert element-wise, and a leaf that cannot be converted
     becomes NULL (``try_cast``). Parts whose type already matches pass through untouched,
-    which keeps nested-column pruning of the Parquet scan intact.
+    which keeps nested-column pruning of the Parquet scan intact. With ``null_structs=False``
+    a NULL struct becomes a struct of NULLs: its leaves are the same, and reading a leaf then
+    leads straight to its input column, so the scan reads no other.
     """
     if src == dst:
         return expr
@@ -68,9 +70,10 @@ def conform_sql(expr: str, src: T.DataType, dst: T.DataType, depth: int = 0) ->
         parts = []
         for f in dst.fields:
             sf = _find(src.fields, f.name)
-            v = _null(f.dataType) if sf is None else conform_sql(f"{expr}.{quote(sf.name)}", sf.dataType, f.dataType, depth)
+            v = _null(f.dataType) if sf is None else conform_sql(f"{expr}.{quote(sf.name)}", sf.dataType, f.dataType, depth, null_structs)
             parts.append(f"'{f.name}', {v}")
-        return f"CASE WHEN {expr} IS NULL THEN NULL ELSE named_struct({', '.join(parts)}) END"
+        struct = f"named_struct({', '.join(parts)})"
+        return f"CASE WHEN {expr} IS NULL THEN NULL ELSE {struct} END" if null_structs else struct
     if isinstance(dst, T.ArrayType):
         if not isinstance(src, T.ArrayType):
             return _null(dst)
@@ -85,11 +88,12 @@ def conform_sql(expr: str, src: T.DataType, dst: T.DataType, depth: int = 0) ->
     return f"try_cast({expr} AS {dst.simpleString()})"
 
 
-def conform_types(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform_types(df: DataFrame, schema: T.StructType, null_structs: bool = True) -> DataFrame:
     """One projection that casts every declared column to its declared type.
 
     Declared columns keep the input's column order; undeclared top-level columns survive
-    unchanged. A declared column missing from the input is an error.
+    unchanged. A declared column missing from the input is an error. Reports that only read
+    leaves pass ``null_structs=False`` (see :func:`conform_sql`).
     """
     src = df.schema
     declared = {f.name.lower(): f for f in schema.fields}
@@ -100,7 +104,7 @@ def conform_types(df: DataFrame, schema: T.StructType) -> DataFrame:
     for f in src.fields:
         d = declared.get(f.name.lower())
         q = quote(f.name)
-        exprs.append(q if d is None else f"{conform_sql(q, f.dataType, d.dataType)} AS {q}")
+        exprs.append(q if d is None else f"{conform_sql(q, f.dataType, d.dataType, null_structs=null_structs)} AS {q}")
     return df.selectExpr(*exprs)
 
 
@@ -150,28 +154,3 @@ def conform_flat(df: DataFrame, schema: T.StructType, sep: str = "_") -> DataFra
         value = _null(dst) if found is None else conform_sql(found[0], found[1], dst)
         exprs.append(f"{value} AS {quote(name)}")
     return df.selectExpr(*exprs)
-
-
-def prune_schema(schema: T.StructType, paths: list[str]) -> T.StructType:
-    """``schema`` cut down to the given dotted leaf or struct paths (list elements continue
-    the path), so conforming only what a report reads keeps the scan narrow."""
-    tree: dict = {}
-    for p in paths:
-        node = tree
-        for part in p.split("."):
-            node = node.setdefault(part, {})
-
-    def cut(dt: T.DataType, node: dict) -> T.DataType:
-        if not node:
-            return dt
-        if isinstance(dt, T.ArrayType):
-            return T.ArrayType(cut(dt.elementType, node), dt.containsNull)
-        if isinstance(dt, T.StructType):
-            return T.StructType(
-                [T.StructField(f.name, cut(f.dataType, node[f.name]), f.nullable) for f in dt.fields if f.name in node]
-            )
-        return dt
-
-    out = cut(schema, tree)
-    assert isinstance(out, T.StructType)
-    return out

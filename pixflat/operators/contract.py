@@ -108,15 +108,16 @@ def rename_by_mapping(df: DataFrame, mapping: Sequence[tuple[str, str]] = WIDE_M
     """
     present = _lookup(df.columns)
     used: set[str] = set()
+    produced: set[str] = set()
     renamed = []
     for target, source in mapping:
         actual = present.get(source.lower())
         if actual is None or (not fan_out and actual in used):
             continue
         used.add(actual)
+        produced.add(target.lower())
         renamed.append(f"{quote(actual)} AS {quote(target)}")
-    targets = {t.lower() for t, _ in mapping}
-    kept = [quote(c) for c in df.columns if c not in used and c.lower() not in targets]
+    kept = [quote(c) for c in df.columns if c not in used and c.lower() not in produced]
     return df.selectExpr(*renamed, *kept)
 
 

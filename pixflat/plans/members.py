@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pixflat.operators.members import filter_active_members
 from pixflat.sinks.snapshot import sink_json_snapshot, snapshot_folder
-from pixflat.sources.snapshots import scan_json_snapshot, snapshot_health
+from pixflat.sources.snapshots import read_snapshot_store, scan_json_snapshot, snapshot_health
 
 
 @dataclass
@@ -35,10 +35,15 @@ def monthly_snapshot_cache(
     A hit is a snapshot row of that month that parses as a non-empty JSON array; its
     members are the distinct elements of every usable row, and the registry is not read.
     On a miss the members are rebuilt from the registry and, when non-empty, saved to
-    ``store`` for the month, replacing a bad snapshot. The hit test is a one-row action on
-    the tiny snapshot table.
+    ``store`` for the month, replacing a bad snapshot; snapshots saved there count like those
+    of ``snapshots``, so later runs of the month use the same list. The hit test is a one-row
+    action on the tiny snapshot table.
     """
     month = run_ts.strftime("%Y-%m")
+    if store is not None:
+        saved_at = F.lit(None).cast(snapshots.schema["dat_hor_grav"].dataType)
+        earlier = read_snapshot_store(snapshots.sparkSession, store).withColumn("dat_hor_grav", saved_at)
+        snapshots = snapshots.select("cache_month", "ispb_participante", "dat_hor_grav").unionByName(earlier)
     usable = snapshot_health(snapshots.where(F.col("cache_month") == month)).where("usable")
     if not usable.isEmpty():
         members = scan_json_snapshot(usable).select("member_code")

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pixflat.functions.jsonarray import CODE_PATTERN
 from pixflat.operators.conform import quote
 from pixflat.operators.members import scan_typed_items
 
-CODE_PATTERN = "^[0-9]{8}$"
-
 
 def _leaf_types(dt: T.DataType, prefix: str, out: dict[str, T.DataType]) -> None:
     if isinstance(dt, T.StructType):

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from pixflat.functions.status import settlement_code
-from pixflat.operators.conform import conform_types
 from pixflat.operators.members import bounded_broadcast
 from pixflat.operators.rollup import hour_start, rollup_by_transfer
 
@@ -119,9 +117,8 @@ def top_payees(conformed: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` payee accounts with most credited transfers, ranked without ties
     (transfers descending, then account ascending). A distributed top-k: each partition
     keeps its best ``k`` before the final merge."""
-    legs = only_credited(conformed.select(ID, STATUS, "txt_mens_trsf_spi")).select(
-        ID, F.col(AMOUNT).alias("amount"), F.explode(leg_values("creditos", LEG_ACCOUNT)).alias("payee_account")
-    )
+    flat = conformed.select(ID, STATUS, F.col(AMOUNT).alias("amount"), leg_values("creditos", LEG_ACCOUNT).alias("accounts"))
+    legs = only_credited(flat).select(ID, "amount", F.explode("accounts").alias("payee_account"))
     per_account = rollup_by_transfer(legs.where(F.col("payee_account").isNotNull()), ["payee_account"], ID, {"total_amount": "amount"})
     top = per_account.orderBy(F.col("n_transfers").desc(), F.col("payee_account").asc()).limit(k)
     # the ranking window sees at most k rows
@@ -129,16 +126,12 @@ def top_payees(conformed: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "payee_account", "n_transfers", "total_amount")
 
 
-def payee_hourly_fan_in(conformed: DataFrame) -> DataFrame:
+def payee_hourly_fan_in(events: DataFrame) -> DataFrame:
     """Per payee account and creation hour: distinct paying accounts and transfers.
     Distinct counts run as two-level aggregates keyed by the counted value, so one hot
     merchant does not land in one task."""
-    pairs = leg_pairs(
-        conformed.select(ID, "dat_hor_cria_trsf_finn_insn", "txt_mens_trsf_spi"),
-        {"payer": LEG_ACCOUNT},
-        {"payee_account": LEG_ACCOUNT},
-        [ID, hour_start("dat_hor_cria_trsf_finn_insn").alias("created_hour")],
-    )
+    created = hour_start("dat_hor_cria_trsf_finn_insn").alias("created_hour")
+    pairs = leg_pairs(events, {"payer": LEG_ACCOUNT}, {"payee_account": LEG_ACCOUNT}, [ID, created])
     pairs = pairs.where(F.col("payee_account").isNotNull() & F.col("created_hour").isNotNull())
     return pairs.groupBy("payee_account", "created_hour").agg(
         F.count_distinct("payer").alias("n_payers"), F.count_distinct(ID).alias("n_transfers")
@@ -177,12 +170,8 @@ def refund_reconciliation(conformed: DataFrame) -> DataFrame:
         .agg(F.max("amount").alias("original_amount"), F.min("dat_hor_cria_trsf_finn_insn").alias("original_created"))
         .withColumn("found", F.lit(True))
     )
-    totals = ref.groupBy(F.col("original_id").alias("t_id")).agg(
-        F.sum("refund_amount").cast("decimal(28,2)").alias("refunded_total")
-    )
-    j = ref.join(orig, F.col("original_id") == F.col("o_id"), "left").join(
-        totals, F.col("original_id") == F.col("t_id"), "left"
-    )
+    total = F.sum("refund_amount").over(Window.partitionBy("original_id")).cast("decimal(28,2)")
+    j = ref.withColumn("refunded_total", total).join(orig, F.col("original_id") == F.col("o_id"), "left")
     return j.select(
         "refund_id",
         "original_id",
@@ -258,17 +247,26 @@ def member_activity(conformed: DataFrame, members: DataFrame) -> DataFrame:
     """Per member: distinct transfers and amounts on its debit and on its credit side;
     members without activity get zeros."""
     m = bounded_broadcast(members.select("member_code").distinct())
-    base = conformed.select(ID, F.col(AMOUNT).alias("amount"), "txt_mens_trsf_spi")
 
-    def side(name: str) -> DataFrame:
-        legs = base.select(ID, "amount", F.explode(leg_values(name, LEG_CODE)).alias("member_code"))
-        legs = legs.join(m, "member_code", "left_semi")
-        return rollup_by_transfer(legs, ["member_code"], ID, {"amount_total": "amount"})
+    def side(name: str) -> F.Column:
+        codes = F.coalesce(leg_values(name, LEG_CODE), F.array().cast("array<string>"))
+        return F.transform(codes, lambda code: F.struct(F.lit(name).alias("side"), code.alias("member_code")))
 
-    deb = side("debitos").withColumnsRenamed({"n_transfers": "n_debit_transfers", "amount_total": "debit_amount"})
-    cre = side("creditos").withColumnsRenamed({"n_transfers": "n_credit_transfers", "amount_total": "credit_amount"})
+    legs = conformed.select(ID, F.col(AMOUNT).alias("amount"), F.explode(F.concat(side("debitos"), side("creditos"))).alias("leg"))
+    legs = legs.select(ID, "amount", "leg.side", "leg.member_code").join(m, "member_code", "left_semi")
+    per_side = rollup_by_transfer(legs, ["member_code", "side"], ID, {"amount_total": "amount"})
+
+    def of(name: str, column: str) -> F.Column:
+        return F.max(F.when(F.col("side") == name, F.col(column)))
+
+    both = per_side.groupBy("member_code").agg(
+        of("debitos", "n_transfers").alias("n_debit_transfers"),
+        of("creditos", "n_transfers").alias("n_credit_transfers"),
+        of("debitos", "amount_total").alias("debit_amount"),
+        of("creditos", "amount_total").alias("credit_amount"),
+    )
     zero = F.lit(0).cast("decimal(28,2)")
-    out = members.select("member_code").distinct().join(deb, "member_code", "left").join(cre, "member_code", "left")
+    out = members.select("member_code").distinct().join(both, "member_code", "left")
     return out.select(
         "member_code",
         F.coalesce("n_debit_transfers", F.lit(0)).cast("bigint").alias("n_debit_transfers"),
@@ -278,22 +276,83 @@ def member_activity(conformed: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def withdrawal_agent_summary(conformed: DataFrame) -> DataFrame:
-    """Per cash agent participant and agent type: distinct transfers, withdrawal and
-    purchase amounts once per transfer."""
-    s = "txt_mens_trsf_spi.dados_saque_troco"
-    df = conformed.where(F.col(s).isNotNull()).select(
-        F.col(f"{s}.ispb_agente").alias("ispb_agente"),
-        F.col(f"{s}.tipo_agente").alias("tipo_agente"),
+CASH = "txt_mens_trsf_spi.dados_saque_troco"
+"""Set on cash withdrawals and purchases with change."""
+
+
+def withdrawal_agent_summary(cash_events: DataFrame) -> DataFrame:
+    """Per cash agent participant and agent type of flattened events that have ``CASH`` set: distinct
+    transfers, withdrawal and purchase amounts once per transfer."""
+    s = CASH.replace(".", "_")
+    df = cash_events.select(
+        F.col(f"{s}_ispb_agente").alias("ispb_agente"),
+        F.col(f"{s}_tipo_agente").alias("tipo_agente"),
         ID,
-        F.col(f"{s}.valor_saque").alias("saque"),
-        F.col(f"{s}.valor_compra").alias("compra"),
+        F.col(f"{s}_valor_saque").alias("saque"),
+        F.col(f"{s}_valor_compra").alias("compra"),
     )
     out = rollup_by_transfer(df, ["ispb_agente", "tipo_agente"], ID, {"total_withdrawal": "saque", "total_purchase": "compra"})
     return out.select("ispb_agente", "tipo_agente", "n_transfers", "total_withdrawal", "total_purchase")
 
 
-def conformed_events(events: DataFrame, schema: T.StructType) -> DataFrame:
-    """Events conformed to the declared schema (the reports read only what they use)."""
-    return conform_types(events, schema)
+def _first_time(code: str) -> F.Column:
+    """Earliest status event of a group that settles with ``code``."""
+    return F.min(F.when(settlement_code(STATUS) == F.lit(code), F.col(EVENT_TS)))
 
+
+def credit_delay_by_participant(events: DataFrame) -> DataFrame:
+    """Per participant on a credit leg: transfers settled on both sides, and the median, 99th
+    percentile and maximum of the seconds between the two settlements.
+
+    Percentiles are delays that occurred. They come from the number of transfers per delay,
+    which stays small where a participant has very many transfers.
+    """
+    times = events.groupBy(ID).agg(_first_time("ACSC").alias("debited"), _first_time("ACCC").alias("credited"))
+    delay = (_micros_between(F.col("debited"), F.col("credited")) / F.lit(1e6)).alias("delay")
+    delays = times.where("debited is not null and credited is not null").select(ID, delay)
+    codes = events.select(ID, F.explode(leg_values("creditos", LEG_CODE)).alias("participant_code"))
+    codes = codes.where(F.col("participant_code").isNotNull()).distinct()
+    counted = codes.join(delays, ID).groupBy("participant_code", "delay").agg(F.count(F.lit(1)).alias("n"))
+
+    totals = counted.groupBy("participant_code").agg(F.sum("n").alias("n_transfers"), F.max("delay").alias("max_seconds"))
+    upto = Window.partitionBy("participant_code").orderBy("delay")
+    ranked = counted.withColumn("upto", F.sum("n").over(upto)).join(totals, "participant_code")
+
+    def least(percent: int) -> F.Column:
+        return F.min(F.when(F.col("upto") * 100 >= F.col("n_transfers") * percent, F.col("delay")))
+
+    return ranked.groupBy("participant_code").agg(
+        F.max("n_transfers").alias("n_transfers"),
+        least(50).alias("median_seconds"),
+        least(99).alias("p99_seconds"),
+        F.max("max_seconds").alias("max_seconds"),
+    )
+
+
+def pass_through_accounts(events: DataFrame, minutes: int = 60) -> DataFrame:
+    """Per account: credited transfers received, those followed by a later credited transfer
+    from the same account within ``minutes``, and the shortest such time in seconds.
+
+    Sent transfers are looked up in spans of ``minutes``, each in its own and the preceding
+    one, so an account with very many transfers is spread over its spans.
+    """
+    times = events.groupBy(ID).agg(_first_time("ACCC").alias("t")).where("t is not null")
+    times = times.select(ID, F.unix_micros(F.col("t").cast("timestamp")).alias("t"))
+    width = minutes * 60_000_000
+
+    def legs(side: str) -> DataFrame:
+        accounts = events.select(ID, F.explode(leg_values(side, LEG_ACCOUNT)).alias("account"))
+        legs = accounts.where(F.col("account").isNotNull()).distinct().join(times, ID)
+        return legs.withColumn("span", F.floor(F.col("t") / width))
+
+    received = legs("creditos").select("account", "span", "t", F.lit(False).alias("sent"))
+    sent = legs("debitos").select("account", F.explode(F.array(F.col("span"), F.col("span") - 1)).alias("span"), "t", F.lit(True).alias("sent"))
+    later = Window.partitionBy("account", "span").orderBy("t").rangeBetween(1, width)
+    after = F.min(F.when(F.col("sent"), F.col("t"))).over(later)
+    found = received.union(sent).withColumn("wait", after - F.col("t")).where("not sent")
+    per_account = found.groupBy("account").agg(
+        F.count(F.lit(1)).alias("n_received"),
+        F.count("wait").alias("n_passed_on"),
+        (F.min("wait") / F.lit(1e6)).alias("fastest_seconds"),
+    )
+    return per_account.where("n_passed_on > 0")

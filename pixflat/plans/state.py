@@ -58,6 +58,7 @@ def merge_hour_batches(
         rows = rows.withColumn("batch", batch).where(F.col("batch").isin(keys))
         (
             _delta(rows)
+            .hint("rebalance", "batch")  # a few files for each batch, by its size
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch")

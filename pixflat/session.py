@@ -73,10 +73,3 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
-
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created in the same run (never caller-supplied data)."""
-    fs, p = _path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pixflat import HOUR_KEYS
@@ -70,7 +71,8 @@ def sink_catalog_table(
     """Write partitioned Parquet and create or update catalog table ``table`` in one step.
 
     Columns new to an existing table are first added to its schema, so old rows read NULL
-    in them; new partitions are registered by the write itself.
+    in them; columns that the batch lacks are NULL in its rows. New partitions are registered
+    by the write itself.
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(table):
@@ -79,6 +81,9 @@ def sink_catalog_table(
         if new:
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
             spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
+        given = {c.lower() for c in df.columns}
+        absent = [f for f in spark.table(table).schema.fields if f.name.lower() not in given]
+        df = df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent})
         df.write.mode("append").partitionBy(*keys).option("path", path).format("parquet").saveAsTable(table)
     else:
         df.write.mode("errorifexists").partitionBy(*keys).option("path", path).format("parquet").saveAsTable(table)

@@ -1,9 +1,13 @@
 """Plan shape of the flagship job: native expressions only, no shuffle of event rows,
 pruned scans."""
 
+import json
 from datetime import datetime
 
-from pixflat import HOME_CODE
+import pytest
+from pyspark.sql.types import StructType
+
+from pixflat import HOME_CODE, jobs
 from pixflat.functions.clock import RunClock
 from pixflat.operators.members import filter_active_members
 from pixflat.plans.wide_table import build_wide_table
@@ -32,3 +36,32 @@ def test_report_scan_is_pruned(spark, data_dir):
     df = rejection_reason_counts(spark, f"{data_dir}/sf0.001")
     plan = _plan(df)
     assert "debitos" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def _read_leaves(df) -> int:
+    """Leaf columns that the plan's file scans read."""
+    from pixflat.plans.quality import leaf_types
+
+    plan, total = df._jdf.queryExecution().sparkPlan(), 0
+    leaves = plan.collectLeaves()
+    for i in range(leaves.size()):
+        if "FileScan" in leaves.apply(i).simpleString(50):
+            schema = StructType.fromJson(json.loads(leaves.apply(i).requiredSchema().json()))
+            total = max(total, len(leaf_types(schema)))
+    return total
+
+
+@pytest.mark.parametrize(
+    ("job", "most"),
+    [
+        ("participant_flow_matrix", 4),
+        ("top_payees", 4),
+        ("payee_hourly_fan_in", 4),
+        ("scope_daily_volume", 5),
+        ("withdrawal_agent_summary", 5),
+        ("amount_percentiles_approx", 3),
+        ("member_activity", 4),
+    ],
+)
+def test_reports_read_only_their_leaves(spark, data_dir, job, most):
+    assert 0 < _read_leaves(getattr(jobs, job)(spark, f"{data_dir}/sf0.001")) <= most
