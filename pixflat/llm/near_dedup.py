@@ -36,6 +36,7 @@ BAND_VALUES = 5
 PERMUTATIONS = BANDS * BAND_VALUES // 2
 MIN_AGREEMENT = 0.4  # of two signatures; far below every threshold in use, see _candidate_links
 BLOCK_SHINGLES = 1_000_000  # compared with as many others in one task
+MAX_FLAGS = 1 << 26  # 64 MB
 MAX_WORDS = 500_000  # whose hashes a worker keeps
 
 _RANDOM = np.random.default_rng(20240501)
@@ -168,8 +169,9 @@ def _confirmed_links(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, wor
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
+            batch = batch.filter(pa.array(wanted[batch["row"].to_numpy() % len(wanted)]))
             sets = [shingle_set(s.as_py(), words, hashes).view(np.int64) for s in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(sets, pa.list_(pa.int64()))], ["row", "shingles"])
 
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         _, i, j = key
@@ -191,19 +193,34 @@ def _confirmed_links(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, wor
     totals = members.groupBy("component").agg(F.sum("n_shingles").alias("total"))
     blocks = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
     members = materialize(members.join(totals, "component").withColumn("blocks", blocks), "near-members")
-    batches = (members.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_SHINGLES + 1
+    size = members.agg(F.coalesce(F.sum("n_shingles"), F.lit(0)), F.count("*")).first()
+    batches = size[0] // BLOCK_SHINGLES + 1
 
     # texts are read again instead of storing the set of every document
-    texts = docs.select("text", _row_key().alias("row"))
-    sets = texts.join(members.select("node", "row"), "row").select("node", "text")
-    sets = sets.mapInArrow(shingles, "node long, shingles array<long>").dropDuplicates(["node"])
+    wanted = _bitmap(members, "row", size[1])
+    texts = docs.select(_row_key().alias("row"), F.col("text").cast("string"))
+    sets = texts.mapInArrow(shingles, "row long, shingles array<long>").join(members.select("row"), "row", "left_semi").dropDuplicates(["row"])
 
     # small clusters share a task; each block of a large one meets every other block once
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     placed = members.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     task = F.when(F.col("blocks") > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(batches)))
-    placed = placed.select("node", "component", "block", task.alias("task"), F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    return placed.join(sets, "node").groupBy("task", "i", "j").applyInPandas(compare, "src long, dst long")
+    placed = placed.select("node", "row", "component", "block", task.alias("task"), F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    return placed.join(sets, "row").groupBy("task", "i", "j").applyInPandas(compare, "src long, dst long")
+
+
+def _bitmap(rows: DataFrame, column: str, n: int) -> np.ndarray:
+    """Flags by remainder of the ``n`` values of ``column``: a filter that lets few others
+    pass. It has 16 flags for each value, MAX_FLAGS at most; beyond that more pass."""
+    flags = min(MAX_FLAGS, max(1 << 15, 1 << (16 * n).bit_length()))
+    flag = F.pmod(F.col(column), F.lit(flags))
+    place = F.bitmap_bucket_number(flag + 1)  # buckets of 32,768 positions, from 1
+    found = rows.groupBy(place.alias("b")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(flag + 1)).alias("bits"))
+    whole = np.zeros(flags, bool)
+    for bucket, bits in found.collect():
+        start = (bucket - 1) * (1 << 15)
+        whole[start : start + (1 << 15)] = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
+    return whole
 
 
 def _row_key() -> Column:
