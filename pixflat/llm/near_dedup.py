@@ -37,7 +37,7 @@ PERMUTATIONS = BANDS * BAND_VALUES // 2
 MIN_AGREEMENT = 0.4  # of two signatures; far below every threshold in use, see _candidate_links
 BLOCK_SHINGLES = 1_000_000  # compared with as many others in one task
 MAX_FLAGS = 1 << 26  # 64 MB
-MAX_WORDS = 500_000  # whose hashes a worker keeps
+MAX_WORDS = 200_000  # whose hashes a worker keeps
 
 _RANDOM = np.random.default_rng(20240501)
 FACTORS = _RANDOM.integers(0, 1 << 63, PERMUTATIONS, np.uint64) * np.uint64(2) + np.uint64(1)

@@ -19,7 +19,7 @@ from pathlib import Path
 WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 CHUNK = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
-MAX_CHUNKS = 700_000  # entries kept per worker process, about 150 MB
+MAX_CHUNKS = 300_000  # entries kept per worker process, about 70 MB
 GROUP_CHARS = 1_000_000  # characters whose unseen chunks are encoded together
 
 
