@@ -82,13 +82,14 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return (F.abs(longer) <= edits) & reached
 
 
-def _near_repeats(lines: DataFrame, edits: int) -> DataFrame:
-    """``h`` of the lines (``h, line, place``) that have an earlier line within ``edits``."""
+def _near_repeats(lines: DataFrame, first: DataFrame, edits: int) -> DataFrame:
+    """``h`` of the lines that have an earlier line within ``edits``. ``lines`` holds every
+    occurrence (``h, line, place``), ``first`` the first place of each ``h``."""
+    ascii_bytes = [F.octet_length("line") - F.octet_length(F.replace("line", F.lit(c), F.lit(""))) for c in LETTERS]
+    counts = [F.shiftleft(F.least(n, F.lit(127)).cast("long"), 7 * i) for i, n in enumerate(ascii_bytes)]
     long_enough = lines.where(F.length("line") >= NEAR_CHARS)
-    counts = [F.length("line") - F.length(F.replace("line", F.lit(c), F.lit(""))) for c in LETTERS]
-    letters = sum((F.shiftleft(F.least(c, F.lit(127)).cast("long"), 7 * i) for i, c in enumerate(counts)), F.lit(0).cast("long"))
-    entries = long_enough.select("h", letters.alias("letters"), F.explode(_keys(F.col("line"), edits)).alias("e"))
-    entries = entries.select("h", "letters", "e.key", "e.own")
+    entries = long_enough.select("h", sum(counts, F.lit(0).cast("long")).alias("letters"), F.explode(_keys(F.col("line"), edits)).alias("e"))
+    entries = entries.select("h", "letters", "e.key", "e.own").distinct()
     indexed = entries.where("own").select("key", F.col("h").alias("h2"), F.col("letters").alias("letters2"))
 
     def count(packed: str, i: int) -> Column:
@@ -96,12 +97,14 @@ def _near_repeats(lines: DataFrame, edits: int) -> DataFrame:
 
     moved = sum((F.abs(count("letters", i) - count("letters2", i)) for i in range(len(LETTERS))), F.lit(0))
     once = ~F.col("own") | (F.col("h") < F.col("h2"))  # equal lengths meet from both sides
-    pairs = entries.join(indexed, "key").where((F.col("h") != F.col("h2")) & once & (moved <= 2 * edits)).select("h", "h2").distinct()
-
-    texts = lines.select("h", "line", "place")
-    first = texts.select(*[F.col(c).alias(c + "1") for c in texts.columns])
-    second = texts.select(*[F.col(c).alias(c + "2") for c in texts.columns])
-    both = pairs.join(first, F.col("h") == F.col("h1")).drop("h").join(second, "h2")
+    pairs = entries.join(indexed, "key").where((F.col("h") != F.col("h2")) & once & (moved <= 2 * edits))
+    pairs = materialize(pairs.select("h", "h2").distinct(), "line-pairs")
+
+    wanted = pairs.select("h").union(pairs.select("h2")).distinct().join(first.withColumnRenamed("place", "first"), "h")
+    texts = materialize(lines.join(wanted, "h").where(F.col("place") == F.col("first")).select("h", "line", "place"), "line-texts")
+    left = texts.select(*[F.col(c).alias(c + "1") for c in texts.columns])
+    right = texts.select(*[F.col(c).alias(c + "2") for c in texts.columns])
+    both = pairs.join(left, F.col("h") == F.col("h1")).drop("h").join(right, "h2")
     near = both.where(within_edits(F.col("line1"), F.col("line2"), edits))
     return near.select(F.when(F.col("place1") < F.col("place2"), F.col("h2")).otherwise(F.col("h1")).alias("h")).distinct()
 
@@ -111,13 +114,12 @@ def dedup_lines(docs: DataFrame, edits: int = EDITS, counts: tuple[str, str] | N
     add: each document's lines, and those removed."""
     row = F.xxhash64(F.col("doc_id"), F.col("text"))
     exploded = docs.select(F.col("doc_id"), row.alias("row"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    exploded = exploded.where(F.length("line") >= MIN_CHARS)
-    place = F.struct("doc_id", "row", "pos")
-    lines = exploded.groupBy("line").agg(F.min(place).alias("place")).withColumn("h", F.xxhash64("line"))
-    lines = materialize(lines, "lines")
-    known = lines.select("h", "place").join(_near_repeats(lines, edits).withColumn("near", F.lit(True)), "h", "left")
+    lines = exploded.where(F.length("line") >= MIN_CHARS)
+    lines = lines.select("row", "pos", "line", F.xxhash64("line").alias("h"), F.struct("doc_id", "row", "pos").alias("place"))
+    first = materialize(lines.groupBy("h").agg(F.min("place").alias("place")), "lines")
+    known = first.join(_near_repeats(lines, first, edits).withColumn("near", F.lit(True)), "h", "left")
 
-    found = exploded.select("row", "pos", F.xxhash64("line").alias("h"), place.alias("own")).join(known, "h")
+    found = lines.select("row", "pos", "h", F.col("place").alias("own")).join(known, "h")
     repeated = found.where(F.col("near").isNotNull() | (F.col("own") != F.col("place")))
     removed = repeated.groupBy(F.col("row").alias("_row")).agg(F.collect_set("pos").alias("_removed"))
     marked = docs.withColumn("_row", row).join(removed, "_row", "left")
