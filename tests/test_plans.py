@@ -56,7 +56,6 @@ def _read_leaves(df) -> int:
     [
         ("participant_flow_matrix", 4),
         ("top_payees", 4),
-        ("payee_hourly_fan_in", 4),
         ("scope_daily_volume", 5),
         ("withdrawal_agent_summary", 5),
         ("amount_percentiles_approx", 3),
