@@ -8,7 +8,7 @@ every string that the anchor stands for:
 
 1. Contexts that equal an earlier context of the same anchor are repeats as a whole.
 2. Where one anchor has several contexts, the first of each are put together in order and
-   their suffixes sorted. A suffix has a previous factor of LENGTH bytes if a smaller
+   their suffixes sorted by their first LENGTH bytes. A suffix has a previous factor of LENGTH bytes if a smaller
    position stands before it among the suffixes that agree that far.
 
 Equal contexts are settled within each batch before anything is shuffled, so a passage that
@@ -140,16 +140,14 @@ def earlier_factors(buffer: np.ndarray, valid: np.ndarray, place: np.ndarray) ->
     """Which of the positions ``valid`` of ``buffer`` begin a string of LENGTH bytes that also
     begins at a position with a smaller ``place``.
 
-    Suffixes are sorted by their first 8 bytes, then 16, 32, 64 and LENGTH, each time by the
-    ranks of two parts.
+    Suffixes are sorted by a hash of their first LENGTH bytes, made from those of two parts
+    at a time. This order isn't alphabetical, but suffixes that agree so far stand together,
+    and of these the smallest position stands first.
     """
-    padded = np.concatenate([buffer, np.zeros(LENGTH + 8, np.uint8)])
-    rank = np.unique(_words(padded), return_inverse=True)[1].astype(np.uint64)
+    rank = _words(np.concatenate([buffer, np.zeros(LENGTH, np.uint8)]))
     for shift in (8, 16, 32, LENGTH - 64):
-        pairs = rank[:-shift] << np.uint64(32) | rank[shift:]
-        if shift == LENGTH - 64:
-            pairs = pairs[valid]
-        rank = np.unique(pairs, return_inverse=True)[1].astype(np.uint64)
+        rank = mixed(mixed(rank[:-shift]) + rank[shift:])
+    rank = rank[valid]
     order = np.lexsort([place, rank])
     new = np.concatenate([[True], rank[order[1:]] != rank[order[:-1]]])
     first = place[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
