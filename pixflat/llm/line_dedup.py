@@ -59,12 +59,13 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     j + d of ``a`` are at most e edits apart; j grows by one in each step.
     """
     band, full = range(-edits, edits + 1), (1 << (2 * edits + 1)) - 1
-    left, right = F.split(a, ""), F.split(b, "")
+    # bound as one array element, so that long lines are split once and not at every step
+    characters = F.array(F.struct(F.split(a, "").alias("a"), F.split(b, "").alias("b")))
     start = F.array(*[F.lit(sum(1 << (edits + d) for d in band if 0 <= d <= e)) for e in range(edits + 1)])
 
-    def step(reach: Column, j: Column) -> Column:
+    def step(both: Column, reach: Column, j: Column) -> Column:
         same = sum(
-            (F.when(F.get(left, j + d) == F.get(right, j), F.lit(1 << (edits + d))).otherwise(F.lit(0)) for d in band),
+            (F.when(F.get(both["a"], j + d) == F.get(both["b"], j), F.lit(1 << (edits + d))).otherwise(F.lit(0)) for d in band),
             F.lit(0),
         )
         new = [F.get(reach, F.lit(0)).bitwiseAND(same)]
@@ -76,7 +77,8 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
         return F.array(*new)
 
     steps = F.when(F.length(b) > 0, F.sequence(F.lit(0), F.length(b) - 1)).otherwise(F.array().cast("array<int>"))
-    reach = F.get(F.aggregate(steps, start, step), F.lit(edits))
+    ends = F.transform(characters, lambda both: F.aggregate(steps, start, lambda reach, j: step(both, reach, j)))
+    reach = F.get(F.get(ends, F.lit(0)), F.lit(edits))
     longer = F.length(a) - F.length(b)
     reached = F.call_function("shiftright", reach, longer + edits).bitwiseAND(F.lit(1)) == 1
     return (F.abs(longer) <= edits) & reached
