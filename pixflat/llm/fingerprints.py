@@ -4,8 +4,8 @@ A text is cut into paragraphs, and each paragraph's digest is added (by exclusiv
 cell of each of three tables. Adding the tables of two versions cancels whatever they have in
 common. A cell that then holds a single digest gives it away, because a digest carries its
 own checksum; taking it out of its other cells uncovers more. If this ends with empty cells,
-the differing digests are all known. If not, there were too many for the tables, and the pair
-is compared again with tables four times as large.
+the differing digests are all known. If not, there were too many for the tables, and the
+versions are compared again with tables four times as large.
 
 Everything is built-in SQL expressions. A null text is empty. Empty texts have no paragraphs
 and are alike with each other. Equal texts have equal fingerprints. Rows with equal
@@ -25,7 +25,10 @@ from pixflat.llm.staging import materialize, shuffle_partitions
 
 TABLES = 3
 CELLS = 16  # of each table of a stored fingerprint
-ROUNDS = 12  # of uncovering digests; tables that need more are too full
+PART_DIGESTS = 4  # of two versions that are compared by one sketch each, on average at most
+PART_CELLS = 4  # of each table of such a sketch
+RETRIES = 5  # with larger sketches
+ROUNDS = 6  # of uncovering digests; tables that need more are too full
 CHECK_BITS = 24  # of a digest, computed from its other 40
 LONG_TEXT = 1 << 18  # characters above which paragraphs grow, so that there are a few thousand
 
@@ -49,45 +52,44 @@ def _check(digest: Column) -> Column:
     return F.xxhash64(high).bitwiseAND(F.lit((1 << CHECK_BITS) - 1))
 
 
-def _slot(digest: Column, table: int, cells: int) -> Column:
+def _slot(digest: Column, table: int, cells: int | Column) -> Column:
     """The digest's cell in a table: 13 bits of it for each table."""
-    return F.shiftright(digest, CHECK_BITS + 13 * table).bitwiseAND(F.lit(cells - 1))
+    return F.shiftright(digest, CHECK_BITS + 13 * table).bitwiseAND(F.lit(cells) - 1)
 
 
-def _add(tables: list[Column], digests: Column, cells: int) -> list[Column]:
+def _add(tables: list[Column], digests: Column, cells: int | Column) -> list[Column]:
     """The tables with the digests added to (or, the same, taken out of) their cells."""
 
     def with_digests(table: int) -> Column:
-        slots = F.transform(digests, lambda d: F.struct(_slot(d, table, cells).alias("slot"), d.alias("digest")))
-
         def cell(value: Column, i: Column) -> Column:
-            return F.aggregate(F.filter(slots, lambda s: s["slot"] == i), value, lambda a, s: a.bitwiseXOR(s["digest"]))
+            return F.aggregate(digests, value, lambda a, d: F.when(_slot(d, table, cells) == i, a.bitwiseXOR(d)).otherwise(a))
 
         return F.transform(tables[table], cell)
 
     return [with_digests(t) for t in range(TABLES)]
 
 
-def sketch(digests: Column, cells: int) -> Column:
+def sketch(digests: Column, cells: int | Column) -> Column:
     """The tables of a set of digests, one after the other."""
-    empty = F.array_repeat(F.lit(0).cast("bigint"), cells)
+    empty = F.array_repeat(F.lit(0).cast("bigint"), F.lit(cells))
     return F.concat(*_add([empty] * TABLES, digests, cells))
 
 
-def differing_digests(a: Column, b: Column, cells: int) -> Column:
+def differing_digests(a: Column, b: Column, cells: int | Column) -> Column:
     """The digests that only one of two sketches holds, or null if they can't be recovered."""
     both = F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y))
     none = F.array().cast("array<bigint>")
 
     def uncover(state: Column, _: Column) -> Column:
         single = F.filter(state["cells"], lambda c: (c != 0) & (c.bitwiseAND(F.lit((1 << CHECK_BITS) - 1)) == _check(c)))
-        tables = [F.slice(state["cells"], t * cells + 1, cells) for t in range(TABLES)]
+        tables = [F.slice(state["cells"], F.lit(t) * cells + 1, F.lit(cells)) for t in range(TABLES)]
+
+        def take_out(s: Column) -> Column:
+            rest = F.struct(F.concat(*_add(tables, s, cells)).alias("cells"), F.concat(state["found"], s).alias("found"))
+            return F.when(F.size(s) == 0, state).otherwise(rest)
+
         # the list of single digests is bound once, as the only element of an array
-        step = F.transform(
-            F.array(F.array_distinct(single)),
-            lambda s: F.struct(F.concat(*_add(tables, s, cells)).alias("cells"), F.concat(state["found"], s).alias("found")),
-        )
-        return F.when(F.size(single) == 0, state).otherwise(F.get(step, F.lit(0)))
+        return F.get(F.transform(F.array(F.array_distinct(single)), take_out), F.lit(0))
 
     start = F.struct(both.alias("cells"), none.alias("found"))
     end = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, uncover)
@@ -95,21 +97,42 @@ def differing_digests(a: Column, b: Column, cells: int) -> Column:
     return F.get(result, F.lit(0))
 
 
-def _likeness(pairs: DataFrame) -> DataFrame:
-    """``pair, likeness`` for rows of ``pair, a, b`` (two lists of digests): the share of
-    digests in both among all, from what the sketches recover."""
-    pairs, cells, done = materialize(pairs, "pairs"), CELLS, None
-    while True:
-        recovered = F.size(differing_digests(sketch(F.col("a"), cells), sketch(F.col("b"), cells), cells))
-        tried = materialize(pairs.withColumn("differing", F.when(recovered >= 0, recovered)), "compared")
-        total = F.size("a") + F.size("b")
-        likeness = F.when(total == 0, 1.0).otherwise((total - F.col("differing")) / (total + F.col("differing")))
-        found = tried.where("differing is not null").select("pair", likeness.alias("likeness"))
-        done = found if done is None else done.union(found)
-        pairs = tried.where("differing is null").drop("differing")
-        if pairs.isEmpty():
-            return done
-        cells *= 4
+def likeness(a: Column, b: Column) -> Column:
+    """The share of digests in both lists among all, from what their sketches recover.
+
+    Long lists are dealt over many small sketches by a hash, so that the work grows with the
+    number of digests. A sketch that can't be resolved is made again four times as large.
+    Digests that share a cell of every table even in the largest are compared directly.
+    """
+    total = F.size(a) + F.size(b)
+    levels = F.ceil(F.log2(F.greatest(total / PART_DIGESTS, F.lit(1)))).cast("int")
+
+    def deal(parts: Column, level: Column) -> Column:
+        """Each part cut in two, by one more bit of the digests' hashes."""
+
+        def half(digests: Column, bit: bool) -> Column:
+            return F.filter(digests, lambda d: F.getbit(F.xxhash64(d), level) == int(bit))
+
+        def cut(p: Column) -> Column:
+            return F.array(*[F.struct(half(p["a"], bit).alias("a"), half(p["b"], bit).alias("b")) for bit in (False, True)])
+
+        return F.flatten(F.transform(parts, cut))
+
+    def differing(p: Column) -> Column:
+        def attempt(found: Column, cells: Column) -> Column:
+            recovered = differing_digests(sketch(p["a"], cells), sketch(p["b"], cells), cells)
+            return F.coalesce(found, F.array_size(recovered))
+
+        sizes = F.array(*[F.lit(PART_CELLS * 4**i) for i in range(RETRIES + 1)])
+        direct = F.size(F.array_except(p["a"], p["b"])) + F.size(F.array_except(p["b"], p["a"]))
+        return F.coalesce(F.aggregate(sizes, F.lit(None).cast("int"), attempt), direct)
+
+    every_level = F.array(*[F.lit(i) for i in range(32)])
+    dealt = F.aggregate(F.slice(every_level, F.lit(1), levels), F.array(F.struct(a.alias("a"), b.alias("b"))), deal)
+    changed = F.aggregate(dealt, F.lit(0), lambda n, p: n + differing(p))
+    # bound once, as the only element of an array
+    shares = F.transform(F.array(changed), lambda n: (total - n) / (total + n))
+    return F.when(total == 0, 1.0).otherwise(F.get(shares, F.lit(0)))
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -147,22 +170,22 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     versions = with_next_text(docs).withColumn("edited", edited)
     described = versions.select(
         F.col("doc_id"),
-        F.xxhash64("doc_id", "text", "next_text").alias("pair"),
         F.length("text").cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         paragraph_digests(F.col("text")).alias("own"),
         paragraph_digests(F.col("edited")).alias("changed"),
         paragraph_digests(F.col("next_text")).alias("next"),
     )
-    described = materialize(described, "versions")
-    once = described.dropDuplicates(["pair"])
-    near_edited = _likeness(once.select("pair", F.col("own").alias("a"), F.col("changed").alias("b")))
-    near_next = _likeness(once.select("pair", F.col("own").alias("a"), F.col("next").alias("b")))
 
     def printed(digests: str) -> Column:
         return F.array_join(F.transform(sketch(F.col(digests), CELLS), lambda c: F.lower(F.hex(c))), ".")
 
-    prints = [printed("own").alias("fingerprint"), printed("changed").alias("edited_fingerprint")]
-    result = described.select("doc_id", "pair", "n_chars", "edited_sha256", *prints)
-    result = result.join(near_edited.withColumnRenamed("likeness", "near_edited"), "pair")
-    return result.join(near_next.withColumnRenamed("likeness", "near_next"), "pair").drop("pair")
+    return materialize(described, "versions").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        printed("own").alias("fingerprint"),
+        printed("changed").alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        likeness(F.col("own"), F.col("next")).alias("near_next"),
+    )

@@ -221,6 +221,17 @@ def test_differing_digests(spark):
     assert set(row["d"]) == set(row["x"]) ^ set(row["y"])
 
 
+def test_likeness_equals_that_of_the_sets(spark):
+    sizes = [(0, 0, 0), (0, 1, 0), (3, 3, 3), (5, 9, 2), (400, 300, 150)]
+    lists = [([f"{n}-{i}" for i in range(a)], [f"{n}-{i}" for i in range(a - both, a - both + b)]) for n, (a, b, both) in enumerate(sizes)]
+    pairs = spark.createDataFrame(lists, "x array<string>, y array<string>")
+    digests = [F.flatten(F.transform(c, lambda s: fingerprints.paragraph_digests(s))).alias(c) for c in ("x", "y")]
+    found = pairs.select(F.col("x").alias("names"), F.col("y").alias("others"), *digests)
+    for row in found.select("names", "others", fingerprints.likeness(F.col("x"), F.col("y")).alias("likeness")).collect():
+        names, others = set(row["names"]), set(row["others"])
+        assert row["likeness"] == pytest.approx(len(names & others) / len(names | others) if names | others else 1.0)
+
+
 @pytest.mark.parametrize("group_contexts", [repeats.GROUP_CONTEXTS, 1])
 def test_repeated_passages_equal_brute_force(docs, rows, group_contexts):
     seen, want = set(), {}
