@@ -30,15 +30,12 @@ PART_CELLS = 4  # of each table of such a sketch
 RETRIES = 5  # with larger sketches
 ROUNDS = 6  # of uncovering digests; tables that need more are too full
 CHECK_BITS = 24  # of a digest, computed from its other 40
-LONG_TEXT = 1 << 18  # characters above which paragraphs grow, so that there are a few thousand
 
 
 def paragraph_digests(text: Column) -> Column:
     """Distinct digests of a text's paragraphs: they end at a line break after 64 characters
-    or after 300 (twice as many for a text above LONG_TEXT, and so on)."""
-    growth = F.pow(F.lit(2), F.greatest(F.ceil(F.log2(F.length(text) / LONG_TEXT)), F.lit(0))).cast("int")
-    pattern = F.format_string("(?s).{1,%d}[^\n]{0,%d}\n?", 64 * growth, 236 * growth)
-    pieces = F.regexp_extract_all(text, pattern, F.lit(0))
+    or after 300, however long the text is, so that versions of any lengths are cut alike."""
+    pieces = F.regexp_extract_all(text, F.lit("(?s).{1,64}[^\n]{0,236}\n?"), F.lit(0))
 
     def digest(piece: Column) -> Column:
         high = F.shiftleft(F.shiftright(F.xxhash64(piece), CHECK_BITS), CHECK_BITS)

@@ -213,6 +213,16 @@ def test_fingerprints(docs, rows):
     assert 0.45 < long["near_edited"] < 0.55 and long["near_next"] < 0.1
 
 
+def test_fingerprints_of_very_long_texts(spark):
+    long = _prose(65_000)
+    assert len(long) > 300_000
+    found = fingerprints.compare_with_next(spark.createDataFrame([(1, long), (2, "short")], "doc_id long, text string"))
+    assert 0.45 < found.where("doc_id = 1").first()["near_edited"] < 0.55
+    copies = spark.createDataFrame([(long[: (1 << 18) - 50], long[: (1 << 18) + 50])], "x string, y string")
+    digests = [fingerprints.paragraph_digests(F.col(c)).alias(c) for c in ("x", "y")]
+    assert copies.select(*digests).select(fingerprints.likeness(F.col("x"), F.col("y"))).first()[0] > 0.99
+
+
 def test_differing_digests(spark):
     pair = spark.createDataFrame([("a" * 400 + "b" * 400, "a" * 400 + "c" * 400)], "x string, y string")
     pair = pair.select(fingerprints.paragraph_digests(F.col("x")).alias("x"), fingerprints.paragraph_digests(F.col("y")).alias("y"))
