@@ -26,7 +26,9 @@ SAMPLE_DOCUMENTS = 128  # at most, for each language
 SAMPLE_CHARS = 1024  # at most, of each sampled document
 BLOCK_BYTES = 1 << 16  # compressed at a time, so a long text never becomes its own dictionary
 EVIDENCE_BYTES = 256  # shorter texts have narrow margins by nature and are not rejected
-MIN_MARGIN = 0.002  # of the second smallest size
+# Of the second smallest size. Of held-out documents with enough evidence, 1 in 1,700 has less;
+# of texts of 40 to 200 random words, more than nine in ten.
+MIN_MARGIN = 0.02
 WORD = re.compile(r"[^\W\d_]+")
 
 

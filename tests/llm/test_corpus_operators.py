@@ -142,6 +142,16 @@ def test_language_and_quality_on_held_out_rows(spark, data_dir):
     assert scored.where("predicted = quality").count() >= 0.93 * scored.count()
 
 
+def test_long_texts_in_no_language_are_rejected(spark, data_dir):
+    texts = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    learned = language.learn_dictionaries(texts)
+    letters = random.Random(4)  # random words, made up for the test
+    made = [(i, " ".join("".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=letters.randint(2, 10))) for _ in range(150))) for i in range(50)]
+    assert language.drop_rejected(spark.createDataFrame(made, "doc_id long, text string"), learned).count() <= 3
+    long = texts.where("n_chars > 1000")
+    assert language.drop_rejected(long, learned).count() >= 0.99 * long.count()
+
+
 def test_language_and_quality_of_odd_rows(docs, spark):
     learned = {"xx": b"abc bcd cde", "yy": b"efg fgh ghi"}
     found = {r["doc_id"]: r for r in language.classify_languages(docs, learned).collect()}
