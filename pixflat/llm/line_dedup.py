@@ -1,14 +1,16 @@
 """Removal of lines that repeat earlier lines, exactly or but for a few characters.
 
-Every line that equals an earlier line of the corpus, or lies within an edit distance of
-``EDITS`` of one, is removed; earlier means a smaller ``doc_id`` or a line further up. The
-first of its kind always stays, so no content is lost altogether.
-
-Two lines within k edits have one of k+1 equal segments in common: k edits leave at least
-one of them intact, moved by k characters at most. Each distinct line is indexed by its own
-segments (with its length) and looks up the substrings that could be a segment of a line up
-to k shorter. What meets there is verified by an edit distance that keeps, for each number
-of edits, one bit for each diagonal of the band.
+Every line that equals an earlier line of the corpus, or differs from one by at most one edit
+for each ``EDIT_CHARS`` characters of the longer of the two, is removed; earlier means a
+smaller ``doc_id`` or a line further up. The first of its kind always stays, so no content is
+lost altogether.
+
+k edits cut a line into k+1 segments at most that the other line has too, so the longest of
+them has a known least size. Each distinct line is indexed by short runs of characters that
+begin at places which the characters before them determine: after white space, and in a long
+word everywhere but at its beginning. They are dense enough for every segment of that size to
+hold one, wherever it lies. Lines meet only within bands of similar length, and what meets
+there is verified by a banded edit distance.
 
 Everything is built-in SQL expressions. Lines under MIN_CHARS characters always stay, and
 those under NEAR_CHARS are only compared exactly. Null texts stay null. Rows with equal id and text are
@@ -17,103 +19,81 @@ one document. A null ``doc_id`` comes first. Empty tables and further columns pa
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixflat.llm.staging import materialize
 
-EDITS = 1
+EDIT_CHARS = 20  # for each edit that two lines may be apart
 MIN_CHARS = 10
 NEAR_CHARS = 20
+BAND = 1.5  # the longest lines of a band by its shortest
 LETTERS = "etanirso"  # counted in each line: an edit changes two of the counts by one at most
 
 
-def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
-    """Start (from 0) and size of each of the ``edits + 1`` even segments of a line."""
-    cuts = [F.floor(length * i / (edits + 1)) for i in range(edits + 2)]
-    return [(a, b - a) for a, b in zip(cuts, cuts[1:], strict=False)]
-
-
-def _keys(line: Column, edits: int) -> Column:
-    """The index entries of a line and the substrings it looks up, as ``(key, own)``."""
-    length = F.length(line)
-
-    def entry(target: Column, i: int, start: Column, size: Column, own: bool) -> Column:
-        part = line.substr((start + 1).cast("int"), size.cast("int"))
-        return F.struct(F.xxhash64(target, F.lit(i), part).alias("key"), F.lit(own).alias("own"))
-
-    entries = [entry(length, i, start, size, True) for i, (start, size) in enumerate(_segments(length, edits))]
-    for shorter in range(edits + 1):
-        for i, (start, size) in enumerate(_segments(length - shorter, edits)):
-            # edits before the segment move it by i at most, those behind it by the rest
-            for move in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                if shorter or move:
-                    entries.append(entry(length - shorter, i, start + move, size, False))
-    return F.array(*entries)
-
-
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether the edit distance of two texts is at most ``edits``.
-
-    ``reach[e]`` has bit ``edits + d`` set if the first j characters of ``b`` and the first
-    j + d of ``a`` are at most e edits apart; j grows by one in each step.
-    """
-    band, full = range(-edits, edits + 1), (1 << (2 * edits + 1)) - 1
-    # bound as one array element, so that long lines are split once and not at every step
-    characters = F.array(F.struct(F.split(a, "").alias("a"), F.split(b, "").alias("b")))
-    start = F.array(*[F.lit(sum(1 << (edits + d) for d in band if 0 <= d <= e)) for e in range(edits + 1)])
-
-    def step(both: Column, reach: Column, j: Column) -> Column:
-        same = sum(
-            (F.when(F.get(both["a"], j + d) == F.get(both["b"], j), F.lit(1 << (edits + d))).otherwise(F.lit(0)) for d in band),
-            F.lit(0),
-        )
-        new = [F.get(reach, F.lit(0)).bitwiseAND(same)]
-        for e in range(1, edits + 1):
-            fewer = F.get(reach, F.lit(e - 1))
-            kept = F.get(reach, F.lit(e)).bitwiseAND(same)
-            changed = fewer.bitwiseOR(F.shiftright(fewer, 1)).bitwiseOR(F.shiftleft(new[-1], 1))
-            new.append(kept.bitwiseOR(changed).bitwiseAND(F.lit(full)))
-        return F.array(*new)
-
-    steps = F.when(F.length(b) > 0, F.sequence(F.lit(0), F.length(b) - 1)).otherwise(F.array().cast("array<int>"))
-    ends = F.transform(characters, lambda both: F.aggregate(steps, start, lambda reach, j: step(both, reach, j)))
-    reach = F.get(F.get(ends, F.lit(0)), F.lit(edits))
-    longer = F.length(a) - F.length(b)
-    reached = F.call_function("shiftright", reach, longer + edits).bitwiseAND(F.lit(1)) == 1
-    return (F.abs(longer) <= edits) & reached
-
-
-def _near_repeats(lines: DataFrame, first: DataFrame, edits: int) -> DataFrame:
-    """``h`` of the lines that have an earlier line within ``edits``. ``lines`` holds every
-    occurrence (``h, line, place``), ``first`` the first place of each ``h``."""
+def _allowed(length: Column, edits: int | None) -> Column:
+    """The edits that a line of this length may be away from a shorter one."""
+    return F.floor(length / EDIT_CHARS).cast("int") if edits is None else F.lit(edits)
+
+
+def _band(length: Column) -> Column:
+    return F.floor(F.log(length / NEAR_CHARS) / math.log(BAND)).cast("int")
+
+
+def _runs(line: Column, band: Column, edits: int | None) -> Column:
+    """Runs of characters of which two lines within the allowed edits have one in common, if
+    the longer one belongs to the band."""
+    shortest = F.floor(NEAR_CHARS * F.pow(F.lit(BAND), band))
+    most = _allowed(shortest, edits)
+    # the common segment is smallest where the length has just allowed another edit
+    length = most * EDIT_CHARS if edits is None else shortest
+    segment = F.ceil((length - most) / (most + 1)).cast("int")
+    before = F.floor(segment / 2).cast("int")
+    pattern = F.format_string(r"(?s)(?:(?<=\s)|(?<=\S{%d}))(?=(.{%d}))", before, segment - before)
+    return F.array_distinct(F.regexp_extract_all(line, pattern, F.lit(1)))
+
+
+def _near_repeats(lines: DataFrame, first: DataFrame, edits: int | None) -> DataFrame:
+    """``h`` of the lines that have an earlier line within the allowed edits. ``lines`` holds
+    every occurrence (``h, line, place``), ``first`` the first place of each ``h``."""
+    places = first.withColumnRenamed("place", "first")
+    texts = lines.where(F.length("line") >= NEAR_CHARS).join(places, "h").where(F.col("place") == F.col("first"))
+    texts = materialize(texts.select("h", "line", "place"), "line-texts")
+
     ascii_bytes = [F.octet_length("line") - F.octet_length(F.replace("line", F.lit(c), F.lit(""))) for c in LETTERS]
     counts = [F.shiftleft(F.least(n, F.lit(127)).cast("long"), 7 * i) for i, n in enumerate(ascii_bytes)]
-    long_enough = lines.where(F.length("line") >= NEAR_CHARS)
-    entries = long_enough.select("h", sum(counts, F.lit(0).cast("long")).alias("letters"), F.explode(_keys(F.col("line"), edits)).alias("e"))
-    entries = entries.select("h", "letters", "e.key", "e.own").distinct()
-    indexed = entries.where("own").select("key", F.col("h").alias("h2"), F.col("letters").alias("letters2"))
+    size = F.length("line")
+    longest = size + edits if edits is not None else F.floor(size * EDIT_CHARS / (EDIT_CHARS - 1))
+    bands = F.explode(F.sequence(_band(size), _band(longest))).alias("band")
+    banded = texts.select("h", "line", size.alias("size"), sum(counts, F.lit(0).cast("long")).alias("letters"), bands)
+    runs = banded.select("h", "size", "letters", "band", F.explode(_runs(F.col("line"), F.col("band"), edits)).alias("run"))
+    # 48 bits of the hash take less room in a shuffle; chance meetings are verified like others
+    entries = runs.select(F.shiftrightunsigned(F.xxhash64("band", "run"), 16).alias("key"), "h", "size", "letters")
 
     def count(packed: str, i: int) -> Column:
         return F.shiftright(packed, 7 * i).bitwiseAND(F.lit(127))
 
-    moved = sum((F.abs(count("letters", i) - count("letters2", i)) for i in range(len(LETTERS))), F.lit(0))
-    once = ~F.col("own") | (F.col("h") < F.col("h2"))  # equal lengths meet from both sides
-    pairs = entries.join(indexed, "key").where((F.col("h") != F.col("h2")) & once & (moved <= 2 * edits))
-    pairs = materialize(pairs.select("h", "h2").distinct(), "line-pairs")
+    most = _allowed(F.greatest("x.size", "y.size"), edits)
+    moved = sum((F.abs(count("x.letters", i) - count("y.letters", i)) for i in range(len(LETTERS))), F.lit(0))
+    alike = (F.col("x.h") < F.col("y.h")) & (F.abs(F.col("x.size") - F.col("y.size")) <= most) & (moved <= 2 * most)
+    # both sides have the same columns under the same names, so they are shuffled once
+    meeting = entries.alias("x").join(entries.alias("y"), (F.col("x.key") == F.col("y.key")) & alike)
+    pairs = materialize(meeting.select("x.h", F.col("y.h").alias("h2")).distinct(), "line-pairs")
 
-    wanted = pairs.select("h").union(pairs.select("h2")).distinct().join(first.withColumnRenamed("place", "first"), "h")
-    texts = materialize(lines.join(wanted, "h").where(F.col("place") == F.col("first")).select("h", "line", "place"), "line-texts")
     left = texts.select(*[F.col(c).alias(c + "1") for c in texts.columns])
     right = texts.select(*[F.col(c).alias(c + "2") for c in texts.columns])
     both = pairs.join(left, F.col("h") == F.col("h1")).drop("h").join(right, "h2")
-    near = both.where(within_edits(F.col("line1"), F.col("line2"), edits))
+    most = _allowed(F.greatest(F.length("line1"), F.length("line2")), edits)
+    near = both.where(F.call_function("levenshtein", F.col("line1"), F.col("line2"), most) >= 0)  # -1: more than that
     return near.select(F.when(F.col("place1") < F.col("place2"), F.col("h2")).otherwise(F.col("h1")).alias("h")).distinct()
 
 
-def dedup_lines(docs: DataFrame, edits: int = EDITS, counts: tuple[str, str] | None = None) -> DataFrame:
-    """``docs`` with the repeated lines taken out of ``text``. ``counts`` names two columns to
-    add: each document's lines, and those removed."""
+def dedup_lines(docs: DataFrame, edits: int | None = None, counts: tuple[str, str] | None = None) -> DataFrame:
+    """``docs`` with the repeated lines taken out of ``text``. ``edits`` sets one number of
+    allowed edits for lines of every length. ``counts`` names two columns to add: each
+    document's lines, and those removed."""
     row = F.xxhash64(F.col("doc_id"), F.col("text"))
     exploded = docs.select(F.col("doc_id"), row.alias("row"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     lines = exploded.where(F.length("line") >= MIN_CHARS)

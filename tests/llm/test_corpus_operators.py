@@ -203,6 +203,20 @@ def test_near_lines(spark, edits):
     assert {r["doc_id"]: r["text"] for r in found} == want
 
 
+def test_longer_lines_may_differ_by_more_edits(spark):
+    made = random.Random(5)
+    texts, want = [], {}
+    for i, size in enumerate([20, 39, 40, 59, 60, 79, 80, 100, 101, 125, 200, 399, 400, 1000, 3000] * 4):
+        line = (" " * (i % 2)).join(made.choices(WORDS, k=size))[:size]
+        for j, changes in enumerate((0, size // 20, size // 20 + 1)):  # spread evenly, which leaves the shortest common segments
+            places = {(n + 1) * size // (changes + 1) - (n + 1 == changes + 1) for n in range(changes)}
+            changed = "".join("#" if at in places else c for at, c in enumerate(line))
+            texts += [(10 * i + j, changed)] if j < 2 else [(10_000 + i, changed.replace("#", "%"))]
+        want |= {10 * i: line, 10 * i + 1: "", 10_000 + i: texts[-1][1]}
+    found = line_dedup.dedup_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == want
+
+
 def test_lines_of_odd_rows(docs):
     found = line_dedup.dedup_lines(docs, counts=("n_lines", "n_removed"))
     assert found.count() == docs.count()
