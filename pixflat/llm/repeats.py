@@ -108,8 +108,12 @@ def _contexts(docs: DataFrame) -> DataFrame:
             rank = np.empty(len(order), np.int64)
             rank[order] = np.arange(len(order))
             by = np.lexsort([start, rank[doc], context, anchor])
+            new = np.ones(len(by), bool)
+            new[1:] = (anchor[by[1:]] != anchor[by[:-1]]) | (context[by[1:]] != context[by[:-1]])
+            first = by[np.maximum.accumulate(np.where(new, np.arange(len(by)), 0))]
+            # the same place of a repeated row is the first one itself
             repeat = np.zeros(len(by), bool)
-            repeat[by[1:]] = (anchor[by[1:]] == anchor[by[:-1]]) & (context[by[1:]] == context[by[:-1]])
+            repeat[by] = (rows[doc[by]] != rows[doc[first]]) | (start[by] != start[first])
             columns = [
                 pa.array(anchor.view(np.int64), mask=repeat), pa.array(context.view(np.int64)),
                 ids.take(pa.array(doc)), pa.array(rows[doc]), pa.array(start), pa.array(stop),

@@ -279,3 +279,10 @@ def test_repeated_passages_equal_brute_force(docs, rows, group_contexts):
         want[doc_id] = zlib.crc32(np.frombuffer(raw, np.uint8)[~cover].tobytes())
     found = repeats.remove_repeats(docs, group_contexts).collect()
     assert {r["doc_id"]: zlib.crc32(bytes(r["kept"])) for r in found} == want
+
+
+def test_repeated_rows_of_one_batch_keep_their_text(spark):
+    text = _prose(60)
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string").coalesce(1)
+    found = repeats.remove_repeats(docs).orderBy("doc_id").collect()
+    assert [bytes(r["kept"]).decode() for r in found] == [text, text, ""]
