@@ -11,7 +11,7 @@ similarity 0 to all of them. The items are taken in blocks of bounded size, each
 meets all documents where they lie; nothing is shuffled.
 
 Words are runs of letters and digits in lower case. Items with fewer words than a shingle
-are one shingle; null items and items without words match nothing, nor do null and empty
+are one shorter shingle, so they match only documents that consist of just their words; null items and items without words match nothing, nor do null and empty
 texts. Repeated documents are reported each. Empty tables give empty results.
 """
 
