@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixflat.llm import decontaminate, fingerprints, language, line_dedup, near_dedup, packing, quality, repeats, token_counts, token_files
+from pixflat.llm import decontaminate, fingerprints, language, line_dedup, near_dedup, packing, quality, repeats, token_counts, token_files, token_ids, whitening
 from pixflat.llm.pieces import read_tokenizer
 from pixflat.llm.staging import materialize
 from pixflat.session import scratch_path
@@ -99,6 +99,34 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded into token ids and decoded again: size and digests of both."""
+    tokenizer = _tokenizer("byte_bpe_50k.json")
+    decoded = token_ids.decode_documents(token_ids.encode_documents(_documents(spark, folder), tokenizer), tokenizer)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable row of ``embeddings.parquet`` on its first 32 whitened components."""
+    vectors = whitening.fixed_point(spark.read.parquet(f"{folder}/embeddings.parquet"), "embedding", 64, 1_000_000)
+    model = whitening.fit_whitening(vectors)
+    whitened = whitening.whiten(vectors, model)
+    return whitened.select(
+        "vec_id",
+        "component",
+        F.lit(model.n if model else 0).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        "explained",
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
     return pack_documents(_documents(spark, folder))
