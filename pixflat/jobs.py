@@ -25,8 +25,10 @@ from pixflat.operators import contract as CT
 from pixflat.operators import enrich as E
 from pixflat.operators import graph as GR
 from pixflat.operators import members as MB
+from pixflat.operators import pseudonyms as PS
 from pixflat.operators import reshape as R
 from pixflat.plans import backfill as BF
+from pixflat.plans import current as CU
 from pixflat.plans import lifecycle as LC
 from pixflat.plans import members as M
 from pixflat.plans import quality as Q
@@ -157,6 +159,26 @@ def build_wide_table(spark: SparkSession, folder: str) -> DataFrame:
     return W.build_wide_table(t.events, t.event_schema, members, HOME_CODE, RunClock(RUN_TS, LAG_HOURS).partition)
 
 
+def current_transfer_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table in its current state, written and read back: each transfer once."""
+    t = TableFolder(spark, folder)
+    out = scratch_path(spark, "current")
+    CU.publish_current_transfers(t.events, t.event_schema, MB.filter_active_members(t.registry, HOME_CODE), HOME_CODE, out)
+    return _written_rows(spark, out).select(
+        "cod_idef_trsf_spi", R.DEBIT_POSITION, R.CREDIT_POSITION, "nom_situ_trsf_pix", "nom_tipo_oper_finn", "ind_cont_trnd",
+        "vlr_trsf_finn_insn", "dat_trsf_pix", "cod_pati_spi_emio", "num_unic_cont_emio", "cod_pati_spi_favo", "num_unic_cont_favo",
+    )
+
+
+def pseudonymised_wide_table(spark: SparkSession, folder: str, secret: str = "k1") -> DataFrame:
+    """A copy of the wide table for analysts, written apart: people and accounts as tokens."""
+    out = scratch_path(spark, "pseudonymised")
+    SK.sink_full_refresh(PS.pseudonymise(build_wide_table(spark, folder), secret), out)
+    return _written_rows(spark, out).select(
+        "cod_idef_trsf_spi", *PS.TAX_IDS, "num_unic_cont_emio", "num_unic_cont_favo", "cod_chav_dict", "vlr_trsf_finn_insn"
+    )
+
+
 def run_clock_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Clock keys for every distinct event instant taken as a run time."""
     ev = TableFolder(spark, folder).events

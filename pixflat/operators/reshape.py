@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pixflat.operators.conform import quote
@@ -11,6 +12,9 @@ DEBITS = "txt_mens_trsf_spi_debitos"
 CREDITS = "txt_mens_trsf_spi_creditos"
 """Flat names of the two leg lists once the events are flattened."""
 
+DEBIT_POSITION, CREDIT_POSITION = "debit_pos", "credit_pos"
+"""Names of the legs' places in their lists."""
+
 
 def flat_leaves(schema: T.StructType, sep: str = "_") -> list[tuple[tuple[str, ...], str]]:
     """(path, flat name) of every struct leaf, in flattening order.
@@ -59,25 +63,32 @@ def flatten_structs(df: DataFrame, sep: str = "_") -> DataFrame:
     return df.selectExpr(*[f"{_leaf_sql(path)} AS {quote(name)}" for path, name in leaves])
 
 
-def explode_keep_empty(df: DataFrame, column: str) -> DataFrame:
+def explode_keep_empty(df: DataFrame, column: str, position: str | None = None) -> DataFrame:
     """Replace list ``column`` by one row per element, in place; a NULL or empty list keeps
-    one row with NULL (``explode_outer``). Narrow: no shuffle."""
+    one row with NULL (``explode_outer``). ``position`` names a column to add before it, which
+    counts the elements from 0. Narrow: no shuffle."""
     if column not in df.columns:
         raise ValueError(f"no column {column!r} to explode")
-    cols = [f"explode_outer({quote(c)}) AS {quote(c)}" if c == column else quote(c) for c in df.columns]
+    q = quote(column)
+    exploded = f"posexplode_outer({q}) AS ({quote(position)}, {q})" if position else f"explode_outer({q}) AS {q}"
+    cols = [exploded if c == column else quote(c) for c in df.columns]
     return df.selectExpr(*cols)
 
 
-def expand_leg_pairs(flat_events: DataFrame, debits: str = DEBITS, credits: str = CREDITS) -> DataFrame:
+def expand_leg_pairs(
+    flat_events: DataFrame, debits: str = DEBITS, credits: str = CREDITS, positions: bool = False
+) -> DataFrame:
     """One row per debit leg by credit leg of every event: a per-event cross product, so an
     event gives ``max(1, d) * max(1, c)`` rows; leg fields are then flattened beside the
-    event's own columns.
+    event's own columns. ``positions`` adds each leg's place in its list, from 1.
 
     Both generators are narrow, so the expansion happens inside the scan's tasks with no
     shuffle; an event's rows never leave the task that read it.
     """
-    out = explode_keep_empty(flat_events, debits)
-    out = explode_keep_empty(out, credits)
+    out = explode_keep_empty(flat_events, debits, DEBIT_POSITION if positions else None)
+    out = explode_keep_empty(out, credits, CREDIT_POSITION if positions else None)
+    if positions:
+        out = out.withColumns({p: F.col(p) + 1 for p in (DEBIT_POSITION, CREDIT_POSITION)})
     return flatten_structs(out)
 
 

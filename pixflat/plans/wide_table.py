@@ -22,15 +22,15 @@ from pixflat.operators.contract import (
     select_present,
 )
 from pixflat.operators.enrich import enrich_transfers, stamp_partitions
-from pixflat.operators.reshape import expand_leg_pairs
+from pixflat.operators.reshape import CREDIT_POSITION, DEBIT_POSITION, expand_leg_pairs
 from pixflat.sinks.parquet import add_partition, declare_external_table, sink_partitioned_append
 
 
-def conformed_pairs(events: DataFrame, schema: T.StructType, home_code: str) -> DataFrame:
+def conformed_pairs(events: DataFrame, schema: T.StructType, home_code: str, positions: bool = False) -> DataFrame:
     """Conform and flatten (one projection), add the constant home-code column and
-    expand the leg pairs."""
+    expand the leg pairs, with the legs' ``positions`` if wanted."""
     flat = add_constant(conform_flat(events, schema), CONSTANT_COLUMN, home_code)
-    return expand_leg_pairs(flat)
+    return expand_leg_pairs(flat, positions=positions)
 
 
 def build_wide_table(
@@ -45,18 +45,19 @@ def build_wide_table(
 ) -> DataFrame:
     """The whole transformation from nested events to the published contract.
 
-    A lazy chain with no action: conform -> expand leg pairs -> enrich (two size-checked
-    broadcast lookups) -> stamp the run's partition -> rename -> select -> amount as text.
+    Conform -> expand leg pairs -> enrich (two lookups, broadcast once the member list's rows
+    are counted) -> stamp the run's partition -> rename -> select -> amount as text.
     Catalyst collapses it into scan + two generators + projections; no event row is
     shuffled. ``observe`` may hold Observations named ``enriched`` and ``projected`` that
     count rows at those points during whatever action runs the plan.
 
     ``partition`` stamps every row with one run's output hour; ``None`` keeps each row's
     own arrival hour columns, which builds many hourly runs in one pass (backfills).
-    ``extra_columns`` are published after the contract columns when present.
+    ``extra_columns`` are published after the contract columns when present; the legs' places
+    in their lists (``debit_pos``, ``credit_pos``) are among those to choose from.
     """
     observe = observe or {}
-    pairs = conformed_pairs(events, schema, home_code)
+    pairs = conformed_pairs(events, schema, home_code, positions=not {DEBIT_POSITION, CREDIT_POSITION}.isdisjoint(extra_columns))
     enriched = enrich_transfers(pairs, members, home_code)
     if partition is not None:
         enriched = stamp_partitions(enriched, partition)

@@ -73,3 +73,9 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made in this same run."""
+    fs, p = _path(spark, path)
+    fs.delete(p, True)
