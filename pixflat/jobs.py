@@ -31,6 +31,7 @@ from pixflat.plans import backfill as BF
 from pixflat.plans import current as CU
 from pixflat.plans import lifecycle as LC
 from pixflat.plans import members as M
+from pixflat.plans import payer_sketches as HS
 from pixflat.plans import quality as Q
 from pixflat.plans import reports as RP
 from pixflat.plans import state as ST
@@ -454,6 +455,14 @@ def distinct_payers_approx(spark: SparkSession, folder: str) -> DataFrame:
     return AP.distinct_per_group(legs, "dat_trsf_pix", "account", 0.01, "payers_estimate")
 
 
+def hourly_payer_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct paying accounts of the day and the week up to each hour, estimated from stored
+    hourly sketches alone."""
+    path = scratch_path(spark, "payer-sketches")
+    HS.store_payer_sketches(TableFolder(spark, folder).events, RP.leg_values("debitos", RP.LEG_ACCOUNT), path)
+    return HS.distinct_payers(spark, path, {"payers_24h": 24, "payers_7d": 168})
+
+
 def amount_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, p90 and p99 of transfer amounts per channel."""
     c = _conformed(TableFolder(spark, folder))

@@ -22,10 +22,20 @@ def quantiles_per_group(
 ) -> DataFrame:
     """``n`` and approximate quantiles of ``value_col`` per group (Greenwald-Khanna
     sketches merged map-side); each answer is a value of the group whose rank is within
-    ``n / accuracy`` of the exact rank."""
+    ``n / accuracy`` of the exact rank.
+
+    Sketches hold doubles, which round long decimals. A second aggregate therefore takes the
+    group's value nearest to each estimate.
+    """
     q = F.percentile_approx(value_col, list(probs.values()), accuracy)
-    g = df.groupBy(group_col).agg(F.count(F.lit(1)).alias("n"), q.alias("__q"))
-    return g.select(group_col, "n", *[F.col("__q")[i].alias(name) for i, name in enumerate(probs)])
+    estimates = df.groupBy(F.col(group_col).alias("__group")).agg(F.count(F.lit(1)).alias("__n"), q.cast("array<double>").alias("__q"))
+    same = F.col(group_col).eqNullSafe(F.col("__group"))
+
+    def nearest(i: int) -> F.Column:
+        return F.min_by(value_col, F.abs(F.col(value_col).cast("double") - F.col("__q")[i]))
+
+    found = [nearest(i).alias(name) for i, name in enumerate(probs)]
+    return df.join(estimates, same).groupBy(group_col).agg(F.first("__n").alias("n"), *found)
 
 
 def heavy_hitters(df: DataFrame, key_col: str, min_share: float, support: float | None = None) -> DataFrame:

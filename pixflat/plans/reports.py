@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -130,9 +133,12 @@ def payee_hourly_fan_in(events: DataFrame) -> DataFrame:
     """Per payee account and creation hour: distinct paying accounts and transfers.
     Distinct counts run as two-level aggregates keyed by the counted value, so one hot
     merchant does not land in one task."""
-    created = hour_start("dat_hor_cria_trsf_finn_insn").alias("created_hour")
-    pairs = leg_pairs(events, {"payer": LEG_ACCOUNT}, {"payee_account": LEG_ACCOUNT}, [ID, created])
-    pairs = pairs.where(F.col("payee_account").isNotNull() & F.col("created_hour").isNotNull())
+    created = hour_start("dat_hor_cria_trsf_finn_insn")
+    payees = F.filter(leg_values("creditos", LEG_ACCOUNT), lambda a: a.isNotNull())
+    payers = leg_values("debitos", LEG_ACCOUNT).alias("payers")
+    # rows are filtered before the explodes, or the scan reads the whole message
+    pairs = events.where(created.isNotNull()).select(ID, created.alias("created_hour"), payers, F.explode(payees).alias("payee_account"))
+    pairs = pairs.select(ID, "created_hour", "payee_account", F.explode_outer("payers").alias("payer"))
     return pairs.groupBy("payee_account", "created_hour").agg(
         F.count_distinct("payer").alias("n_payers"), F.count_distinct(ID).alias("n_transfers")
     )
@@ -228,6 +234,14 @@ def late_arrival_report(events: DataFrame) -> DataFrame:
     )
 
 
+def leg_participants(events: DataFrame) -> DataFrame:
+    """``cod_idef_trsf_spi, dat_hor_evnt, participant_code``: each institution on a leg of a
+    transfer at the time of an event, once."""
+    codes = F.flatten(F.array_compact(F.array(*[leg_values(side, LEG_CODE) for side in ("debitos", "creditos")])))
+    legs = events.select(ID, EVENT_TS, F.explode(codes).alias("participant_code"))
+    return legs.where(F.col("participant_code").isNotNull()).distinct()
+
+
 def unknown_participants(events: DataFrame, registry_codes: DataFrame) -> DataFrame:
     """Leg participant codes (exact text) that the registry does not know, with leg and
     distinct transfer counts. The registry side is a size-checked broadcast."""
@@ -304,22 +318,41 @@ def credit_delay_by_participant(events: DataFrame) -> DataFrame:
     """Per participant on a credit leg: transfers settled on both sides, and the median, 99th
     percentile and maximum of the seconds between the two settlements.
 
-    Percentiles are delays that occurred. They come from the number of transfers per delay,
-    which stays small where a participant has very many transfers.
+    Percentiles are delays that occurred. Transfers are counted by whole seconds first. Only the
+    second that holds a percentile is then ordered more finely, so that no task orders all the
+    delays of a participant with very many transfers.
     """
     times = events.groupBy(ID).agg(_first_time("ACSC").alias("debited"), _first_time("ACCC").alias("credited"))
     delay = (_micros_between(F.col("debited"), F.col("credited")) / F.lit(1e6)).alias("delay")
     delays = times.where("debited is not null and credited is not null").select(ID, delay)
     codes = events.select(ID, F.explode(leg_values("creditos", LEG_CODE)).alias("participant_code"))
     codes = codes.where(F.col("participant_code").isNotNull()).distinct()
-    counted = codes.join(delays, ID).groupBy("participant_code", "delay").agg(F.count(F.lit(1)).alias("n"))
+    second = F.floor("delay").alias("second")
+    counted = codes.join(delays, ID).groupBy("participant_code", second, "delay").agg(F.count(F.lit(1)).alias("n"))
+
+    seconds = counted.groupBy("participant_code", "second").agg(F.sum("n").alias("n"), F.max("delay").alias("longest"))
+    upto = Window.partitionBy("participant_code").orderBy("second")
+    whole = Window.partitionBy("participant_code")
+    seconds = seconds.select(
+        "participant_code",
+        "second",
+        (F.sum("n").over(upto) - F.col("n")).alias("before"),
+        F.sum("n").over(upto).alias("upto"),
+        F.sum("n").over(whole).alias("n_transfers"),
+        F.max("longest").over(whole).alias("max_seconds"),
+    )
+    percents = (50, 99)
+
+    def reached(count: str, percent: int) -> F.Column:
+        return F.col(count) * 100 >= F.col("n_transfers") * percent
 
-    totals = counted.groupBy("participant_code").agg(F.sum("n").alias("n_transfers"), F.max("delay").alias("max_seconds"))
-    upto = Window.partitionBy("participant_code").orderBy("delay")
-    ranked = counted.withColumn("upto", F.sum("n").over(upto)).join(totals, "participant_code")
+    holds = reduce(or_, [reached("upto", p) & ~reached("before", p) for p in percents])
+    finer = Window.partitionBy("participant_code", "second").orderBy("delay")
+    ranked = counted.join(seconds.where(holds), ["participant_code", "second"])
+    ranked = ranked.withColumn("upto", F.col("before") + F.sum("n").over(finer))
 
     def least(percent: int) -> F.Column:
-        return F.min(F.when(F.col("upto") * 100 >= F.col("n_transfers") * percent, F.col("delay")))
+        return F.min(F.when(reached("upto", percent), F.col("delay")))
 
     return ranked.groupBy("participant_code").agg(
         F.max("n_transfers").alias("n_transfers"),

@@ -116,3 +116,11 @@ def compact_transfer_state(spark: SparkSession, root: str) -> str:
     touch(spark, f"{root}/_base/{version}.batches", " ".join(applied))
     touch(spark, f"{root}/_base/current", version)
     return version
+
+
+def merged_deltas(spark: SparkSession, root: str) -> list[str]:
+    """The delta folders that the current base covers. No reader needs them any more, so
+    whoever looks after the storage can remove them."""
+    root = root.rstrip("/")
+    _, covered = _base(spark, root)
+    return [f"{root}/deltas/{d}" for d in list_children(spark, f"{root}/deltas") if d.removeprefix("batch=") in covered]

@@ -122,3 +122,45 @@ def incremental_ingest(
     wide = build_wide_table(events, schema, members, home_code, partition)
     writer = wide.writeStream.outputMode("append").format("parquet").option("path", sink).partitionBy(*HOUR_KEYS)
     return _run(writer, checkpoint, available_now)
+
+
+def unsettled_debits(events: DataFrame, minutes: int = 30, watermark: str = "4 days") -> DataFrame:
+    """``cod_idef_trsf_spi, debited_at``: the debits that no credit of the same transfer
+    followed within ``minutes`` (both ends included). For a stream or a whole table.
+
+    On a stream, a debit waits until the watermark tells that no row can come in time any more.
+    Debits and credits are forgotten by the same watermark, so the state holds a few days.
+    """
+    timed = events.select("cod_idef_trsf_spi", event_instant().alias(EVENT_INSTANT), settlement_code("cod_situ_trsf_spi").alias("code"))
+    timed = timed.withWatermark(EVENT_INSTANT, watermark)
+
+    def settled(code: str, name: str) -> DataFrame:
+        found = timed.where(F.col("code") == code).dropDuplicates(["cod_idef_trsf_spi", EVENT_INSTANT])
+        return found.select(F.col("cod_idef_trsf_spi").alias(f"{name}_id"), F.col(EVENT_INSTANT).alias(f"{name}_at"))
+
+    in_time = F.expr(f"credit_at >= debit_at AND credit_at <= debit_at + INTERVAL {int(minutes)} MINUTES")
+    joined = settled("ACSC", "debit").join(settled("ACCC", "credit"), (F.col("debit_id") == F.col("credit_id")) & in_time, "left")
+    return joined.where(F.col("credit_id").isNull()).select(F.col("debit_id").alias("cod_idef_trsf_spi"), F.col("debit_at").alias("debited_at"))
+
+
+UNSETTLED = "cod_idef_trsf_spi string, debited_at timestamp"
+
+
+def stream_unsettled_debits(
+    events: DataFrame, sink: str, checkpoint: str, minutes: int = 30, watermark: str = "4 days", available_now: bool = True
+) -> StreamingQuery:
+    """Report each unsettled debit once, as soon as no row in time can still come. Waiting debits
+    and credits are kept in the checkpoint, so a restart goes on where the stream stopped."""
+    late = unsettled_debits(events, minutes, watermark)
+    return _run(late.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint, available_now)
+
+
+def read_unsettled_debits(spark: SparkSession, sink: str, landed: DataFrame, minutes: int = 30, waiting_days: int = 5) -> DataFrame:
+    """All unsettled debits once a stream has ended: those it reported, and those that still
+    waited, judged by the rows that have arrived. ``landed`` is the stream's input as a table;
+    only its last ``waiting_days`` of events are read, which must exceed the watermark."""
+    reported = read_partitioned(spark, sink, T.StructType.fromDDL(UNSETTLED))
+    end = landed.agg(F.max("dat_hor_evnt")).head()[0]
+    waiting = landed.where(F.col("dat_hor_evnt") >= F.lit(end).cast("timestamp_ntz") - F.make_dt_interval(days=F.lit(waiting_days))) if end else landed
+    every = reported.union(unsettled_debits(waiting, minutes)).distinct()
+    return every.select("cod_idef_trsf_spi", F.to_timestamp_ntz(F.date_format(F.to_utc_timestamp("debited_at", F.current_timezone()), "yyyy-MM-dd HH:mm:ss.SSSSSS")).alias("debited_at"))

@@ -30,14 +30,6 @@ def test_wide_table_plan(spark, data_dir):
     assert "Exchange hashpartitioning" not in event_scan_side
 
 
-def test_report_scan_is_pruned(spark, data_dir):
-    from pixflat.jobs import rejection_reason_counts
-
-    df = rejection_reason_counts(spark, f"{data_dir}/sf0.001")
-    plan = _plan(df)
-    assert "debitos" not in plan.split("ReadSchema:")[1].split("\n")[0]
-
-
 def _read_leaves(df) -> int:
     """Leaf columns that the plan's file scans read."""
     from pixflat.plans.quality import leaf_types
@@ -60,6 +52,8 @@ def _read_leaves(df) -> int:
         ("withdrawal_agent_summary", 5),
         ("amount_percentiles_approx", 3),
         ("member_activity", 4),
+        ("rejection_reason_counts", 4),
+        ("payee_hourly_fan_in", 4),
     ],
 )
 def test_reports_read_only_their_leaves(spark, data_dir, job, most):

@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from pixflat.plans import state as ST
-from pixflat.session import scratch_path
+from pixflat.session import remove_own, scratch_path
 
 EVENTS = "cod_idef_trsf_spi string, cod_situ_trsf_spi string, dat_hor_evnt timestamp_ntz, year int, month int, day int, hour int"
 
@@ -41,3 +41,7 @@ def test_merge_replay_and_compaction(spark):
     assert _state(spark, root) == expected
     ST.compact_transfer_state(spark, root)
     assert _state(spark, root) == expected
+    # the compacted batches' folders are no longer needed: the state stays without them
+    for delta in ST.merged_deltas(spark, root):
+        remove_own(spark, delta)
+    assert _state(spark, root) == expected
