@@ -4,8 +4,8 @@ A text is cut into paragraphs, and each paragraph's digest is added (by exclusiv
 cell of each of three tables. Adding the tables of two versions cancels whatever they have in
 common. A cell that then holds a single digest gives it away, because a digest carries its
 own checksum; taking it out of its other cells uncovers more. If this ends with empty cells,
-the differing digests are all known. If not, there were too many for the tables, and the
-versions are compared again with tables four times as large.
+the differing digests are all known. If not, there were too many for the stored tables, and the
+versions are compared again with more and larger ones.
 
 Everything is built-in SQL expressions. A null text is empty. Empty texts have no paragraphs
 and are alike with each other. Equal texts have equal fingerprints. Rows with equal
@@ -30,12 +30,15 @@ PART_CELLS = 4  # of each table of such a sketch
 RETRIES = 5  # with larger sketches
 ROUNDS = 6  # of uncovering digests; tables that need more are too full
 CHECK_BITS = 24  # of a digest, computed from its other 40
+# Line breaks, and letters that aren't too common in several scripts.
+PARAGRAPH_ENDS = r"\nkqvwxyzKQVWXYZкзбКЗБκπχ\u4e00-\u4fff\u306e\u306f"
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct digests of a text's paragraphs: they end at a line break after 64 characters
-    or after 300, however long the text is, so that versions of any lengths are cut alike."""
-    pieces = F.regexp_extract_all(text, F.lit("(?s).{1,64}[^\n]{0,236}\n?"), F.lit(0))
+    """Distinct digests of a text's paragraphs. A paragraph ends at the first line break or
+    PARAGRAPH_ENDS letter after 150 characters, or after 300 if there is none. Its end depends on
+    the characters around it, so two versions are cut alike again soon after any change."""
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,150}}[^{PARAGRAPH_ENDS}]{{0,149}}[{PARAGRAPH_ENDS}]?"), F.lit(0))
 
     def digest(piece: Column) -> Column:
         high = F.shiftleft(F.shiftright(F.xxhash64(piece), CHECK_BITS), CHECK_BITS)
@@ -127,6 +130,12 @@ def likeness(a: Column, b: Column) -> Column:
     every_level = F.array(*[F.lit(i) for i in range(32)])
     dealt = F.aggregate(F.slice(every_level, F.lit(1), levels), F.array(F.struct(a.alias("a"), b.alias("b"))), deal)
     changed = F.aggregate(dealt, F.lit(0), lambda n, p: n + differing(p))
+    return _share(total, changed)
+
+
+def _share(total: Column, changed: Column) -> Column:
+    """The share of common digests among all, from the two lists' sizes and the number of
+    digests that only one has."""
     # bound once, as the only element of an array
     shares = F.transform(F.array(changed), lambda n: (total - n) / (total + n))
     return F.when(total == 0, 1.0).otherwise(F.get(shares, F.lit(0)))
@@ -160,7 +169,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
 def compare_with_next(docs: DataFrame) -> DataFrame:
     """Fingerprints of each document and of an edited version, whose last half is replaced by
     the beginning of the next document: ``doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited, near_next``."""
+    edited_fingerprint, near_edited, near_next``. A fingerprint is the number of digests and the
+    cells of their sketch."""
     half = F.floor(F.length("text") / 2).cast("int")
     kept = F.col("text").substr(F.lit(1), F.length("text") - half)
     edited = F.concat(kept, F.col("next_text").substr(F.lit(1), half))
@@ -174,15 +184,25 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
         paragraph_digests(F.col("next_text")).alias("next"),
     )
 
-    def printed(digests: str) -> Column:
-        return F.array_join(F.transform(sketch(F.col(digests), CELLS), lambda c: F.lower(F.hex(c))), ".")
+    versions = ("own", "changed", "next")
+    sketches = [sketch(F.col(v), CELLS).alias(f"{v}_sketch") for v in versions]
+    sketched = materialize(described, "versions").select("*", *sketches)
+
+    def printed(version: str) -> Column:
+        cells = F.transform(f"{version}_sketch", lambda c: F.lower(F.hex(c)))
+        return F.concat(F.size(version).cast("string"), F.lit(":"), F.array_join(cells, "."))
+
+    def near(version: str) -> Column:
+        """From the stored sketches; where those are too small, from others of the same digests."""
+        changed = F.array_size(differing_digests(F.col("own_sketch"), F.col(f"{version}_sketch"), CELLS))
+        return F.coalesce(_share(F.size("own") + F.size(version), changed), likeness(F.col("own"), F.col(version)))
 
-    return materialize(described, "versions").select(
+    return sketched.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
         printed("own").alias("fingerprint"),
         printed("changed").alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next")).alias("near_next"),
+        near("changed").alias("near_edited"),
+        near("next").alias("near_next"),
     )

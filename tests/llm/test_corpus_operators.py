@@ -152,6 +152,27 @@ def test_long_texts_in_no_language_are_rejected(spark, data_dir):
     assert language.drop_rejected(long, learned).count() >= 0.99 * long.count()
 
 
+def test_short_texts_follow_the_same_rule(spark, data_dir):
+    texts = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    learned = language.learn_dictionaries(texts)
+    letters = random.Random(6)  # random words, made up for the test
+    made = [(i, " ".join("".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=letters.randint(2, 9))) for _ in range(i % 20 + 1))) for i in range(400)]
+    assert language.drop_rejected(spark.createDataFrame(made, "doc_id long, text string"), learned).count() <= 40
+    short = texts.where("n_chars between 40 and 300")
+    assert language.drop_rejected(short, learned).count() >= 0.97 * short.count()
+
+
+def test_signs_that_are_no_letters_have_no_language(spark):
+    sizes = language.LanguageSizes({"xx": b"abc bcd cde", "yy": b"efg fgh ghi"})
+    assert [sizes.classify(t)[0] for t in ("½ ² ①", "12 _ ٣", "!", "")] == ["und"] * 4
+    assert sizes.classify("² efg fgh")[0] == "yy"
+
+
+def test_samples_are_learned_whole(spark):
+    texts = spark.createDataFrame([(1, "begin " * 5000 + "finally", "xx")], "doc_id long, text string, lang string")
+    assert language.learn_dictionaries(texts) == {"xx": b"begin finally"}
+
+
 def test_language_and_quality_of_odd_rows(docs, spark):
     learned = {"xx": b"abc bcd cde", "yy": b"efg fgh ghi"}
     found = {r["doc_id"]: r for r in language.classify_languages(docs, learned).collect()}
@@ -247,6 +268,33 @@ def test_fingerprints_of_very_long_texts(spark):
     assert copies.select(*digests).select(fingerprints.likeness(F.col("x"), F.col("y"))).first()[0] > 0.99
 
 
+def test_paragraphs_fall_in_step_after_an_insertion(spark):
+    draw = random.Random(9)
+    unbroken = {
+        "prose": " ".join(draw.choices([w.replace("c", "w") for w in WORDS], k=2500)),
+        "code": "".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=12_000)),
+        "ideographs": "".join(chr(draw.randint(0x4E00, 0x5FFF)) for _ in range(12_000)),
+    }
+    pairs = spark.createDataFrame([(name, text, "#" + text) for name, text in unbroken.items()], "name string, x string, y string")
+    digests = [fingerprints.paragraph_digests(F.col(c)).alias(c) for c in ("x", "y")]
+    alike = pairs.select("name", *digests).select("name", fingerprints.likeness(F.col("x"), F.col("y")))
+    assert all(near > 0.9 for _, near in alike.collect()), alike.collect()
+
+
+def test_stored_fingerprints_tell_small_changes(spark):
+    """The likeness follows from the fingerprints' text alone where few paragraphs differ."""
+    text = _prose(600)
+    docs = spark.createDataFrame([(1, text), (2, text[: len(text) // 2] + "!" + text[len(text) // 2 :])], "doc_id long, text string")
+    rows = fingerprints.compare_with_next(docs).orderBy("doc_id").collect()
+    sizes, cells = zip(*(r["fingerprint"].split(":") for r in rows))
+    tables = [[int(c, 16) - (int(c, 16) >> 63 << 64) for c in text.split(".")] for text in cells]
+    pair = spark.createDataFrame([tables], "x array<bigint>, y array<bigint>")
+    changed = len(pair.select(fingerprints.differing_digests(F.col("x"), F.col("y"), fingerprints.CELLS)).first()[0])
+    total = sum(map(int, sizes))
+    assert 0 < changed < 8
+    assert rows[0]["near_next"] == pytest.approx((total - changed) / (total + changed))
+
+
 def test_differing_digests(spark):
     pair = spark.createDataFrame([("a" * 400 + "b" * 400, "a" * 400 + "c" * 400)], "x string, y string")
     pair = pair.select(fingerprints.paragraph_digests(F.col("x")).alias("x"), fingerprints.paragraph_digests(F.col("y")).alias("y"))
