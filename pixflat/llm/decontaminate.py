@@ -2,17 +2,19 @@
 
 A benchmark item and a window of a document of the item's size are compared by fingerprints
 of 128 bits, made from their word shingles. Similar texts have close fingerprints. Two
-fingerprints that differ in at most RADIUS bits agree in one of RADIUS + 1 blocks, so an
-index of the items by block gives every item within the radius. Each of those is verified by
-the exact similarity of the shingles, weighted by how often they occur.
+fingerprints that differ in at most RADIUS bits differ in at most BLOCK_RADIUS bits of one of
+BLOCKS blocks. Items are therefore indexed under every value that near to each of their blocks,
+and a look-up of a window's blocks gives every item within the radius, but few others. Each of
+those is verified by the exact similarity of the shingles, weighted by how often they occur.
 
 Only windows that hold at least one shingle of some item are fingerprinted: any other has
 similarity 0 to all of them. The items are taken in blocks of bounded size, each of which
 meets all documents where they lie; nothing is shuffled.
 
-Words are runs of letters and digits in lower case. Items with fewer words than a shingle
-are one shorter shingle, so they match only documents that consist of just their words; null items and items without words match nothing, nor do null and empty
-texts. Repeated documents are reported each. Empty tables give empty results.
+Words are runs of letters and digits in lower case. Items with fewer words than a shingle are
+found wherever their words follow each other; a benchmark shouldn't hold single common words.
+Null items and items without words match nothing, nor do null and empty texts. Long texts are
+searched whole. Repeated documents are reported each. Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -32,22 +34,24 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BITS = 128
 RADIUS = 31  # texts of similarity 0.8 differ in 19 bits on average, with a deviation of 4
+BLOCKS = 8  # of a fingerprint, 16 bits each
+BLOCK_RADIUS = RADIUS // BLOCKS
 BLOCK_ITEMS = 5_000
 SLICE = 8192  # shingles of a document that are fingerprinted at a time
 WORD = re.compile(r"\w+")
 PASSAGES = "item_id long, similarity double, first_word long, n_words long"
 
 
-def _shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
-    """Hashes of the runs of SHINGLE_WORDS words, in order."""
+def _tokens(text: str | None, hashes: WordHashes) -> np.ndarray:
     words = WORD.findall((text or "").lower())
-    if not words:
-        return np.empty(0, np.uint64)
-    tokens = np.fromiter((hashes[w.encode()] for w in words), np.uint64, len(words))
-    size = min(SHINGLE_WORDS, len(tokens))
-    runs = np.full(len(tokens) - size + 1, size, np.uint64)
+    return np.fromiter((hashes[w.encode()] for w in words), np.uint64, len(words))
+
+
+def _shingles(tokens: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """Hashes of the runs of ``size`` words, in order."""
+    runs = np.full(max(len(tokens) - size + 1, 0), size, np.uint64)
     for i in range(size):
-        runs = mixed(runs + tokens[i : len(tokens) - size + 1 + i])
+        runs = mixed(runs + tokens[i : i + len(runs)])
     return runs
 
 
@@ -57,40 +61,83 @@ def _votes(shingles: np.ndarray) -> np.ndarray:
     return np.unpackbits(halves.view(np.uint8), axis=1).astype(np.int32) * 2 - 1
 
 
+def _nearby_values() -> np.ndarray:
+    """What to combine (by exclusive or) with a 16-bit value to get all within BLOCK_RADIUS bits."""
+    values = np.arange(1 << BITS // BLOCKS, dtype=np.uint16)
+    return values[np.bitwise_count(values) <= BLOCK_RADIUS]
+
+
+class BlockIndex:
+    """Fingerprints by the values near their blocks."""
+
+    def __init__(self, prints: np.ndarray):
+        nearby = _nearby_values()
+        self.prints = prints
+        self.entries = []  # for each block: sorted values, and whose they are
+        for block in prints.view(np.uint16).T:
+            values = (block[:, None] ^ nearby).ravel()
+            order = np.argsort(values, kind="stable")
+            self.entries.append((values[order], (order // len(nearby)).astype(np.int32)))
+
+    def meeting(self, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ``some`` and of the indexed fingerprints that are near in some block, each pair once."""
+        pairs = []
+        for block, (values, owners) in zip(some.view(np.uint16).T, self.entries, strict=True):
+            first, last = np.searchsorted(values, block, "left"), np.searchsorted(values, block, "right")
+            n = last - first
+            at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)
+            pairs.append(np.repeat(np.arange(len(some)), n) * len(self.prints) + owners[at])
+        return np.divmod(np.unique(np.concatenate(pairs)), len(self.prints))
+
+    def within_radius(self, prints: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Pairs of a row of ``prints`` and an indexed one that differ in at most RADIUS bits."""
+        for first in range(0, len(prints), 1024):
+            some = prints[first : first + 1024]
+            rows, items = self.meeting(some)
+            close = np.bitwise_count(some[rows] ^ self.prints[items]).sum(1) <= RADIUS
+            yield from zip((rows[close] + first).tolist(), items[close].tolist(), strict=True)
+
+
 class Benchmark:
     """Items by size, with their fingerprints indexed by blocks of bits."""
 
     def __init__(self, items: list[tuple[int, str]], hashes: WordHashes):
         self.items: dict[int, list[tuple[int, Counter]]] = defaultdict(list)
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         prints = defaultdict(list)
         for item_id, text in items:
-            shingles = _shingles(text, hashes)
-            if len(shingles):
+            tokens = _tokens(text, hashes)
+            if len(tokens) >= SHINGLE_WORDS:
+                shingles = _shingles(tokens)
                 self.items[len(shingles)].append((item_id, Counter(shingles.tolist())))
                 prints[len(shingles)].append(np.packbits(_votes(shingles).sum(0) > 0))
-        self.prints = {size: np.array(p) for size, p in prints.items()}
-        # holders[size][block, value]: which items have this value in this block
-        self.holders = {}
-        for size, p in self.prints.items():
-            table = np.zeros((RADIUS + 1, 1 << BITS // (RADIUS + 1), len(p)), bool)
-            table[np.arange(RADIUS + 1)[:, None], self._blocks(p).T, np.arange(len(p))] = True
-            self.holders[size] = table
+            elif len(tokens):
+                self.short[len(tokens)][int(_shingles(tokens, len(tokens))[0])].append(item_id)
+        self.index = {size: BlockIndex(np.array(p)) for size, p in prints.items()}
         known = [s for group in self.items.values() for _, c in group for s in c]
         self.known = np.unique(np.array(known or [0], np.uint64))
 
-    @staticmethod
-    def _blocks(prints: np.ndarray) -> np.ndarray:
-        """The RADIUS + 1 blocks of 4 bits of each fingerprint."""
-        return np.stack([prints >> 4, prints & 15], 2).reshape(len(prints), -1)
-
     def passages(self, text: str | None, hashes: WordHashes) -> list[tuple[int, float, int, int]]:
         """``(item_id, similarity, first word, words)`` of the best window for each item."""
-        shingles = _shingles(text, hashes)
+        tokens = _tokens(text, hashes)
+        found = {item_id: (1.0, at, size) for size in self.short for item_id, at in self._short_items(tokens, size)}
+        found |= self._windows(_shingles(tokens))
+        return [(item_id, *place) for item_id, place in sorted(found.items())]
+
+    def _short_items(self, tokens: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+        """Items of ``size`` words, fewer than a shingle has, and where they first occur."""
+        runs, wanted = _shingles(tokens, size), self.short[size]
+        present, first = np.unique(runs, return_index=True)
+        for i in np.flatnonzero(np.isin(present, np.array(list(wanted), np.uint64))):
+            yield from ((item_id, int(first[i])) for item_id in wanted[int(present[i])])
+
+    def _windows(self, shingles: np.ndarray) -> dict[int, tuple[float, int, int]]:
+        """The best window for each item that is found among a text's shingles."""
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
         anchors = self.known[at] == shingles
         best: dict[int, tuple[float, int, int]] = {}
         if not self.items or not anchors.any():
-            return []
+            return best
         longest = max(self.items)
         for begin in range(0, len(shingles), SLICE):
             part = shingles[begin : begin + SLICE + longest]
@@ -105,25 +152,13 @@ class Benchmark:
                 if not len(near):
                     continue
                 prints = np.packbits(votes[ends[near]] - votes[starts[near]] > 0, axis=1)
-                for window, item in self._within_radius(size, prints):
+                for window, item in self.index[size].within_radius(prints):
                     start, end = int(starts[near[window]]), int(ends[near[window]])
                     similarity = _weighted_similarity(Counter(part[start:end].tolist()), group[item][1])
                     item_id = group[item][0]
                     if similarity >= MIN_SIMILARITY and similarity > best.get(item_id, (0,))[0]:
                         best[item_id] = (similarity, begin + start, end - start + SHINGLE_WORDS - 1)
-        return [(item_id, *found) for item_id, found in sorted(best.items())]
-
-    def _within_radius(self, size: int, prints: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Pairs of a window and an item whose fingerprints differ in at most RADIUS bits."""
-        for first in range(0, len(prints), 1024):
-            some = prints[first : first + 1024]
-            sharing = np.zeros((len(some), len(self.prints[size])), bool)
-            for block, values in enumerate(self._blocks(some).T):
-                sharing |= self.holders[size][block, values]
-            windows, items = np.nonzero(sharing)
-            distance = np.bitwise_count(some[windows] ^ self.prints[size][items]).sum(1)
-            close = distance <= RADIUS
-            yield from zip((windows[close] + first).tolist(), items[close].tolist(), strict=True)
+        return best
 
 
 def _weighted_similarity(a: Counter, b: Counter) -> float:

@@ -25,6 +25,7 @@ from pixflat.llm.pieces import piece_table
 from pixflat.llm.staging import shuffle_partitions
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
+CHUNKS = 700_000  # kept per worker process, about 160 MB: fewer are encoded again
 SLOTS = "length long, first_rank long, n long, first_sequence long, offset long"
 
 
@@ -34,7 +35,7 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, end_id: int, size: int)
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = piece_table(tokenizer_json)
+        table = piece_table(tokenizer_json, CHUNKS)
         names = [part.split()[0] for part in PIECES.split(", ")]
         for batch in batches:
             rows = []

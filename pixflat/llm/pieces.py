@@ -26,7 +26,7 @@ GROUP_CHARS = 1_000_000  # characters whose unseen chunks are encoded together
 class PieceTable:
     """Ids of every chunk met so far, as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, max_chunks: int = MAX_CHUNKS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
@@ -34,6 +34,7 @@ class PieceTable:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        self.max_chunks = max_chunks
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order; a null text has none."""
@@ -62,7 +63,7 @@ class PieceTable:
         yield from group
 
     def _learn(self, group: list[list[str]]) -> None:
-        if len(self.known) > MAX_CHUNKS:
+        if len(self.known) > self.max_chunks:
             self.known.clear()
         new = list({c for chunks in group for c in chunks if c not in self.known})
         encodings = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
@@ -75,6 +76,6 @@ def read_tokenizer(path: str) -> str:
 
 
 @lru_cache(maxsize=2)
-def piece_table(tokenizer_json: str) -> PieceTable:
+def piece_table(tokenizer_json: str, max_chunks: int = MAX_CHUNKS) -> PieceTable:
     """This process's table for a tokenizer; it lives on from task to task."""
-    return PieceTable(tokenizer_json)
+    return PieceTable(tokenizer_json, max_chunks)

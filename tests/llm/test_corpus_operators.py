@@ -196,6 +196,52 @@ def test_benchmark_passages(spark, docs):
     assert decontaminate.find_passages(mixed, items.limit(0)).count() == 0
 
 
+def test_short_items_inside_long_documents(spark):
+    docs = spark.createDataFrame([(1, _prose(300) + " Forty Two! whales " + _prose(300)), (2, "forty whales two"), (3, "whales")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "forty-two whales"), (2, "two forty"), (3, "whales")], "item_id long, text string")
+    found = decontaminate.find_passages(docs, items).collect()
+    assert {(r["doc_id"], r["item_id"], r["n_words"]) for r in found} == {(1, 1, 3), (1, 3, 1), (2, 3, 1), (3, 3, 1)}
+
+
+def test_block_index_misses_nothing_and_meets_few():
+    draw = np.random.default_rng(2)
+    items = draw.integers(0, 256, (500, 16), np.uint8)
+    index = decontaminate.BlockIndex(items)
+    unrelated = draw.integers(0, 256, (400, 16), np.uint8)
+    assert len(index.meeting(unrelated)[0]) < 0.1 * 400 * 500
+    bits = np.unpackbits(items, axis=1)
+    for row in bits:  # as far as the radius allows
+        row[draw.choice(128, decontaminate.RADIUS, replace=False)] ^= 1
+    near = set(index.within_radius(np.packbits(bits, axis=1)))
+    assert {(i, i) for i in range(500)} <= near
+
+
+def test_passages_equal_exhaustive_comparison(spark):
+    """Passages with more and more words changed, against the similarity of every window."""
+    draw = random.Random(12)
+    items = [(i, " ".join(draw.choices(WORDS, k=60))) for i in range(12)]
+    texts = []
+    for i, text in items:
+        words = text.split()
+        for at in draw.sample(range(60), i // 3):
+            words[at] = "changed"
+        texts.append((i, " ".join(draw.choices(WORDS, k=80) + words + draw.choices(WORDS, k=80))))
+
+    def runs(words):
+        return [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+
+    want = set()
+    for doc_id, text in texts:
+        for item_id, item in items:
+            shingles, size = runs(text.split()), len(runs(item.split()))
+            pairs = [(set(shingles[i : i + size]), set(runs(item.split()))) for i in range(len(shingles) - size + 1)]
+            if max(len(a & b) / len(a | b) for a, b in pairs) >= 0.8:
+                want.add((doc_id, item_id))
+    tables = [spark.createDataFrame(rows, f"{name} long, text string") for rows, name in ((texts, "doc_id"), (items, "item_id"))]
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_passages(*tables).collect()}
+    assert found == want and 3 <= len(want) < 12
+
+
 @pytest.mark.parametrize("edits", [1, 2])
 def test_near_lines(spark, edits):
     lines = [" ".join(random.choices(WORDS, k=8)) for _ in range(40)]
