@@ -12,8 +12,9 @@ word everywhere but at its beginning. They are dense enough for every segment of
 hold one, wherever it lies. Lines meet only within bands of similar length, and what meets
 there is verified by a banded edit distance.
 
-Everything is built-in SQL expressions. Lines under MIN_CHARS characters always stay, and
-those under NEAR_CHARS are only compared exactly. Null texts stay null. Rows with equal id and text are
+Everything is built-in SQL expressions. Lines without a letter or digit always stay: blank lines,
+rulers and brackets give a text its form. Lines under NEAR_CHARS characters are only compared
+exactly. Long texts are treated whole. Null texts stay null. Rows with equal id and text are
 one document. A null ``doc_id`` comes first. Empty tables and further columns pass through.
 """
 
@@ -27,9 +28,10 @@ from pyspark.sql import functions as F
 from pixflat.llm.staging import materialize
 
 EDIT_CHARS = 20  # for each edit that two lines may be apart
-MIN_CHARS = 10
+WORDLESS = r"^[^\p{L}\p{N}]*$"
 NEAR_CHARS = 20
 BAND = 1.5  # the longest lines of a band by its shortest
+LINE = ["h", "check"]  # two hashes name a line: 96 bits, which no two of 10^12 lines share
 LETTERS = "etanirso"  # counted in each line: an edit changes two of the counts by one at most
 
 
@@ -56,11 +58,11 @@ def _runs(line: Column, band: Column, edits: int | None) -> Column:
 
 
 def _near_repeats(lines: DataFrame, first: DataFrame, edits: int | None) -> DataFrame:
-    """``h`` of the lines that have an earlier line within the allowed edits. ``lines`` holds
-    every occurrence (``h, line, place``), ``first`` the first place of each ``h``."""
+    """``h, check`` of the lines that have an earlier line within the allowed edits. ``lines`` holds
+    every occurrence (``h, check, line, place``), ``first`` the first place of each line."""
     places = first.withColumnRenamed("place", "first")
-    texts = lines.where(F.length("line") >= NEAR_CHARS).join(places, "h").where(F.col("place") == F.col("first"))
-    texts = materialize(texts.select("h", "line", "place"), "line-texts")
+    texts = lines.where(F.length("line") >= NEAR_CHARS).join(places, LINE).where(F.col("place") == F.col("first"))
+    texts = materialize(texts.select(*LINE, "line", "place"), "line-texts")
 
     ascii_bytes = [F.octet_length("line") - F.octet_length(F.replace("line", F.lit(c), F.lit(""))) for c in LETTERS]
     counts = [F.shiftleft(F.least(n, F.lit(127)).cast("long"), 7 * i) for i, n in enumerate(ascii_bytes)]
@@ -87,7 +89,8 @@ def _near_repeats(lines: DataFrame, first: DataFrame, edits: int | None) -> Data
     both = pairs.join(left, F.col("h") == F.col("h1")).drop("h").join(right, "h2")
     most = _allowed(F.greatest(F.length("line1"), F.length("line2")), edits)
     near = both.where(F.call_function("levenshtein", F.col("line1"), F.col("line2"), most) >= 0)  # -1: more than that
-    return near.select(F.when(F.col("place1") < F.col("place2"), F.col("h2")).otherwise(F.col("h1")).alias("h")).distinct()
+    first_earlier = F.col("place1") < F.col("place2")
+    return near.select(*[F.when(first_earlier, F.col(f"{c}2")).otherwise(F.col(f"{c}1")).alias(c) for c in LINE]).distinct()
 
 
 def dedup_lines(docs: DataFrame, edits: int | None = None, counts: tuple[str, str] | None = None) -> DataFrame:
@@ -96,20 +99,21 @@ def dedup_lines(docs: DataFrame, edits: int | None = None, counts: tuple[str, st
     document's lines, and those removed."""
     row = F.xxhash64(F.col("doc_id"), F.col("text"))
     exploded = docs.select(F.col("doc_id"), row.alias("row"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    lines = exploded.where(F.length("line") >= MIN_CHARS)
-    lines = lines.select("row", "pos", "line", F.xxhash64("line").alias("h"), F.struct("doc_id", "row", "pos").alias("place"))
-    first = materialize(lines.groupBy("h").agg(F.min("place").alias("place")), "lines")
-    known = first.join(_near_repeats(lines, first, edits).withColumn("near", F.lit(True)), "h", "left")
+    lines = exploded.where(~F.col("line").rlike(WORDLESS))
+    named = [F.xxhash64("line").alias("h"), F.hash("line").alias("check")]
+    lines = lines.select("row", "pos", "line", *named, F.struct("doc_id", "row", "pos").alias("place"))
+    first = materialize(lines.groupBy(*LINE).agg(F.min("place").alias("place")), "lines")
+    known = first.join(_near_repeats(lines, first, edits).withColumn("near", F.lit(True)), LINE, "left")
 
-    found = lines.select("row", "pos", "h", F.col("place").alias("own")).join(known, "h")
+    found = lines.select("row", "pos", *LINE, F.col("place").alias("own")).join(known, LINE)
     repeated = found.where(F.col("near").isNotNull() | (F.col("own") != F.col("place")))
-    removed = repeated.groupBy(F.col("row").alias("_row")).agg(F.collect_set("pos").alias("_removed"))
-    marked = docs.withColumn("_row", row).join(removed, "_row", "left")
-    parts = F.split("text", "\n")
-    rest = F.array_join(F.filter(parts, lambda _, i: ~F.array_contains("_removed", i)), "\n")
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(rest)
-    columns = [text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]
+    removed = repeated.groupBy("row").agg(F.collect_set("pos").alias("removed"))
+    marked = docs.select(row.alias("row"), F.struct("*").alias("doc")).join(removed, "row", "left")
+    parts = F.split("doc.text", "\n")
+    rest = F.array_join(F.filter(parts, lambda _, i: ~F.array_contains("removed", i)), "\n")
+    text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(rest)
+    columns = [text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns]
     if counts:
-        columns.append(F.when(F.col("text").isNull(), 0).otherwise(F.size(parts)).alias(counts[0]))
-        columns.append(F.when(F.col("_removed").isNull(), 0).otherwise(F.size("_removed")).alias(counts[1]))
+        columns.append(F.when(F.col("doc.text").isNull(), 0).otherwise(F.size(parts)).alias(counts[0]))
+        columns.append(F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).alias(counts[1]))
     return marked.select(*columns)

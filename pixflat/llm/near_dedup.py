@@ -262,10 +262,10 @@ def drop_near_duplicates(docs: DataFrame, words: int, percent: int) -> DataFrame
     and every text without shingles."""
     groups = _groups(docs, words, percent)
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    chosen = groups.where("component is not null").groupBy("component").agg(F.min(place)["row"].alias("_row"))
-    alone = groups.where("component is null").select(F.col("row").alias("_row")).distinct()
-    rows = chosen.select("_row", F.lit(False).alias("_alone")).union(alone.select("_row", F.lit(True)))
+    chosen = groups.where("component is not null").groupBy("component").agg(F.min(place)["row"].alias("row"))
+    alone = groups.where("component is null").select("row").distinct()
+    rows = chosen.select("row", F.lit(False).alias("alone")).union(alone.select("row", F.lit(True)))
     # equal rows share a key: one of them stays, but texts without shingles repeat nothing
-    own = F.when(F.col("_alone"), F.monotonically_increasing_id())
-    kept = docs.withColumn("_row", _row_key()).join(rows, "_row").withColumn("_own", own)
-    return kept.dropDuplicates(["_row", "_own"]).select(*[f"`{c}`" for c in docs.columns])
+    own = F.when(F.col("alone"), F.monotonically_increasing_id())
+    packed = docs.select(_row_key().alias("row"), F.struct("*").alias("doc"))
+    return packed.join(rows, "row").withColumn("own", own).dropDuplicates(["row", "own"]).select("doc.*")

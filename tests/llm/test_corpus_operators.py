@@ -248,7 +248,7 @@ def test_near_lines(spark, edits):
     for line in lines[:30]:
         at = random.randrange(len(line))
         lines.append(random.choice([line[:at] + line[at + 1 :], line[:at] + "x" + line[at:], line[:at] + "x" + line[at + 1 :], line[1:-1]]))
-    texts = [(i, "\n".join(random.choices(lines, k=4) + ["short"])) for i in range(40)]
+    texts = [(i, "\n".join(random.choices(lines, k=4) + ["short", "---", ""])) for i in range(40)]
 
     def distance(a, b):
         row = list(range(len(b) + 1))
@@ -262,9 +262,10 @@ def test_near_lines(spark, edits):
     for i, text in texts:
         kept = []
         for line in text.split("\n"):
-            repeated = len(line) >= 10 and any(abs(len(line) - len(s)) <= edits and distance(line, s) <= edits for s in seen)
-            kept += [] if repeated else [line]
-            seen |= {line} if len(line) >= 10 else set()
+            near = len(line) >= 20 and any(abs(len(line) - len(s)) <= edits and distance(line, s) <= edits for s in seen)
+            words = any(c.isalnum() for c in line)
+            kept += [] if words and (line in seen or near) else [line]
+            seen.add(line)
         want[i] = "\n".join(kept)
     found = line_dedup.dedup_lines(spark.createDataFrame(texts, "doc_id long, text string"), edits).collect()
     assert {r["doc_id"]: r["text"] for r in found} == want
@@ -284,6 +285,16 @@ def test_longer_lines_may_differ_by_more_edits(spark):
     assert {r["doc_id"]: r["text"] for r in found} == want
 
 
+def test_columns_with_any_name_stay(spark):
+    names = ["row", "removed", "alone", "own", "doc", "_row", "_removed", "_alone", "h", "pos", "line", "place", "near"]
+    docs = spark.createDataFrame([(i, f"a line of some length\nand line {i}") for i in (1, 2)], "doc_id long, text string")
+    docs = docs.withColumns({n: F.lit(n) for n in names})
+    for result, n in ((line_dedup.dedup_lines(docs), 2), (near_dedup.drop_near_duplicates(docs, words=5, percent=50), 1)):
+        rows = result.collect()
+        assert result.columns == docs.columns and len(rows) == n
+        assert all(r[name] == name for r in rows for name in names)
+
+
 def test_lines_of_odd_rows(docs):
     found = line_dedup.dedup_lines(docs, counts=("n_lines", "n_removed"))
     assert found.count() == docs.count()
