@@ -29,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixflat.llm.near_dedup import mixed
@@ -84,8 +84,9 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _contexts(docs: DataFrame) -> DataFrame:
-    """``anchor, context`` (hashes) and the context's place, for the first of each in its
-    batch; the others of the batch are repeats already and have a null ``anchor``."""
+    """``anchor, context`` (hashes) and the context's place. All but the first of each in a
+    batch are ``settled``: they are repeats already, and have a hash of their place as
+    ``anchor``, so that they don't crowd one task."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
@@ -114,13 +115,14 @@ def _contexts(docs: DataFrame) -> DataFrame:
             # the same place of a repeated row is the first one itself
             repeat = np.zeros(len(by), bool)
             repeat[by] = (rows[doc[by]] != rows[doc[first]]) | (start[by] != start[first])
+            anchor = np.where(repeat, mixed((rows[doc] + start).view(np.uint64)), anchor)
             columns = [
-                pa.array(anchor.view(np.int64), mask=repeat), pa.array(context.view(np.int64)),
+                pa.array(anchor.view(np.int64)), pa.array(context.view(np.int64)), pa.array(repeat),
                 ids.take(pa.array(doc)), pa.array(rows[doc]), pa.array(start), pa.array(stop),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["anchor", "context", "doc_id", "row", "start", "stop"])
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "context", "settled", "doc_id", "row", "start", "stop"])
 
-    return docs.mapInArrow(find, f"anchor long, context long, {CONTEXT}")
+    return docs.mapInArrow(find, f"anchor long, context long, settled boolean, {CONTEXT}")
 
 
 def _with_bytes(docs: DataFrame, contexts: DataFrame) -> DataFrame:
@@ -214,11 +216,12 @@ def remove_repeats(docs: DataFrame, group_contexts: int = GROUP_CONTEXTS) -> Dat
     row = F.xxhash64(F.col("doc_id").cast("long"), text)
     docs = docs.select(F.col("doc_id").cast("long"), row.alias("row"), text.cast("binary").alias("text"))
 
-    found = materialize(_contexts(docs), "contexts")
-    settled = found.where("anchor is null").select("row", "start", "stop")
-    open_ = found.where("anchor is not null")
-    shared = open_.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    repeated = materialize(open_.join(shared, "anchor"), "repeated-contexts")
+    # most anchors occur once; only the contexts of the others are ever written
+    alike = F.count_if(~F.col("settled")).over(Window.partitionBy("anchor"))
+    shared = _contexts(docs).withColumn("n", alike).where("settled or n > 1").drop("n")
+    found = materialize(shared, "contexts")
+    settled = found.where("settled").select("row", "start", "stop")
+    repeated = found.where("not settled")
 
     place = F.struct("doc_id", "row", "start")
     first = repeated.groupBy("anchor", "context").agg(F.min(place).alias("first"), F.min_by("stop", place).alias("stop"))
