@@ -67,27 +67,27 @@ def _nearby_values() -> np.ndarray:
     return values[np.bitwise_count(values) <= BLOCK_RADIUS]
 
 
+def _numbered_blocks(prints: np.ndarray) -> np.ndarray:
+    """The blocks of each fingerprint, each with its number in the higher bits."""
+    return prints.view(np.uint16).astype(np.uint32) | np.arange(BLOCKS, dtype=np.uint32) << np.uint32(16)
+
+
 class BlockIndex:
     """Fingerprints by the values near their blocks."""
 
     def __init__(self, prints: np.ndarray):
         nearby = _nearby_values()
-        self.prints = prints
-        self.entries = []  # for each block: sorted values, and whose they are
-        for block in prints.view(np.uint16).T:
-            values = (block[:, None] ^ nearby).ravel()
-            order = np.argsort(values, kind="stable")
-            self.entries.append((values[order], (order // len(nearby)).astype(np.int32)))
+        values = (_numbered_blocks(prints)[:, :, None] ^ nearby).ravel()
+        order = np.argsort(values, kind="stable")
+        self.prints, self.values, self.owners = prints, values[order], order // (BLOCKS * len(nearby))
 
     def meeting(self, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of ``some`` and of the indexed fingerprints that are near in some block, each pair once."""
-        pairs = []
-        for block, (values, owners) in zip(some.view(np.uint16).T, self.entries, strict=True):
-            first, last = np.searchsorted(values, block, "left"), np.searchsorted(values, block, "right")
-            n = last - first
-            at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)
-            pairs.append(np.repeat(np.arange(len(some)), n) * len(self.prints) + owners[at])
-        return np.divmod(np.unique(np.concatenate(pairs)), len(self.prints))
+        """Rows of ``some`` and of the indexed fingerprints, once for each block in which they are near."""
+        wanted = _numbered_blocks(some).ravel()
+        first = np.searchsorted(self.values, wanted)
+        n = np.searchsorted(self.values, wanted, "right") - first
+        at = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+        return np.repeat(np.arange(len(wanted)) // BLOCKS, n), self.owners[at]
 
     def within_radius(self, prints: np.ndarray) -> Iterator[tuple[int, int]]:
         """Pairs of a row of ``prints`` and an indexed one that differ in at most RADIUS bits."""
@@ -95,7 +95,7 @@ class BlockIndex:
             some = prints[first : first + 1024]
             rows, items = self.meeting(some)
             close = np.bitwise_count(some[rows] ^ self.prints[items]).sum(1) <= RADIUS
-            yield from zip((rows[close] + first).tolist(), items[close].tolist(), strict=True)
+            yield from sorted(set(zip((rows[close] + first).tolist(), items[close].tolist(), strict=True)))
 
 
 class Benchmark:
