@@ -29,7 +29,9 @@ from pixflat.operators import pseudonyms as PS
 from pixflat.operators import reshape as R
 from pixflat.plans import backfill as BF
 from pixflat.plans import current as CU
+from pixflat.plans import flows as FL
 from pixflat.plans import lifecycle as LC
+from pixflat.plans import liquidity as LQ
 from pixflat.plans import members as M
 from pixflat.plans import payer_sketches as HS
 from pixflat.plans import quality as Q
@@ -497,6 +499,28 @@ def account_flow_components(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def payment_rings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rings of three or four accounts through which money returns within a week."""
+    return FL.payment_rings(FL.account_payments(TableFolder(spark, folder).events))
+
+
+def account_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts with the share of the payment flow that ends up passing through them."""
+    payments = FL.account_payments(TableFolder(spark, folder).events)
+    links = payments.groupBy(F.col("payer").alias("src"), F.col("payee").alias("dst")).agg(F.count(F.lit(1)).alias("weight"))
+    return GR.flow_rank(links).select(F.col("node").alias("account"), F.col("rank").alias("flow_rank"))
+
+
+def trace_fraud_funds(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfers refunded as fraud, and those over which the money went on."""
+    return FL.trace_fraud_funds(TableFolder(spark, folder).events)
+
+
+def intraday_liquidity(spark: SparkSession, folder: str) -> DataFrame:
+    """How far payments sent ran ahead of payments received, per institution and day."""
+    return LQ.intraday_liquidity(_conformed(TableFolder(spark, folder)))
+
+
 # ---------------------------------------------------------------- sinks over several hours
 
 DAY = datetime(2024, 1, 10)

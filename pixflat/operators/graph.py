@@ -1,6 +1,6 @@
-"""Connected components of an undirected edge list, as iterated DataFrame joins.
+"""Graph algorithms over edge lists, as iterated DataFrame joins.
 
-In each round every node hands the smallest label among its neighbours to itself and to the
+Connected components: in each round every node hands the smallest label among its neighbours to itself and to the
 node that its own label names, and then follows its label's label. Handing labels to the
 named node merges whole trees at once, so rounds grow with the logarithm of the component's
 diameter. Every round is checkpointed to the session's shared checkpoint folder, so a lost
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+STEPS_A_ROUND = 5  # of the rank, between two checkpoints
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component`` for every node with an edge: the component is the smallest node
@@ -34,3 +36,30 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         labels = new
         if not changed:
             return labels.select("node", F.col("label").alias("component"))
+
+
+def flow_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0004) -> DataFrame:
+    """``node, rank`` of the nodes in ``src, dst, weight``: the share of time that a walker spends
+    there who follows an edge, chosen by weight, with probability ``damping`` and otherwise, or
+    where no edge leads on, starts again at any node.
+
+    The ranks are proportional to how often walks from every node pass a node before they start
+    again. Each step of all walks adds to them, so those that end at a node without
+    outgoing edges need no further care. The rounds stop once a step brings no node more than
+    ``tolerance`` of what every node has from its own walk. All later steps together then add at
+    most that share to any node, however small its rank.
+    """
+    out = edges.groupBy("src").agg(F.sum("weight").alias("total"))
+    shares = edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("total") * damping).alias("share"), F.lit(0.0).alias("keep"))
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    # each node also hands what it has gathered to itself, so a step is one join and one sum
+    links = shares.union(nodes.select("node", "node", F.lit(0.0), F.lit(1.0))).checkpoint()
+    ranks = links.where("keep = 1").select(F.col("src").alias("node"), F.lit(1.0).alias("visits"), F.lit(1.0).alias("step"))
+    moved = F.sum(F.col("step") * F.col("share"))
+    while not ranks.where(F.col("step") > tolerance).isEmpty():
+        for _ in range(STEPS_A_ROUND):
+            sent = links.join(ranks, links["src"] == ranks["node"])
+            ranks = sent.groupBy(F.col("dst").alias("node")).agg((F.sum(F.col("visits") * F.col("keep")) + moved).alias("visits"), moved.alias("step"))
+        ranks = ranks.checkpoint()
+    whole = ranks.agg(F.sum("visits").alias("whole"))
+    return ranks.join(F.broadcast(whole)).select("node", (F.col("visits") / F.col("whole")).alias("rank"))

@@ -309,7 +309,7 @@ def withdrawal_agent_summary(cash_events: DataFrame) -> DataFrame:
     return out.select("ispb_agente", "tipo_agente", "n_transfers", "total_withdrawal", "total_purchase")
 
 
-def _first_time(code: str) -> F.Column:
+def first_time(code: str) -> F.Column:
     """Earliest status event of a group that settles with ``code``."""
     return F.min(F.when(settlement_code(STATUS) == F.lit(code), F.col(EVENT_TS)))
 
@@ -322,7 +322,7 @@ def credit_delay_by_participant(events: DataFrame) -> DataFrame:
     second that holds a percentile is then ordered more finely, so that no task orders all the
     delays of a participant with very many transfers.
     """
-    times = events.groupBy(ID).agg(_first_time("ACSC").alias("debited"), _first_time("ACCC").alias("credited"))
+    times = events.groupBy(ID).agg(first_time("ACSC").alias("debited"), first_time("ACCC").alias("credited"))
     delay = (_micros_between(F.col("debited"), F.col("credited")) / F.lit(1e6)).alias("delay")
     delays = times.where("debited is not null and credited is not null").select(ID, delay)
     codes = events.select(ID, F.explode(leg_values("creditos", LEG_CODE)).alias("participant_code"))
@@ -369,7 +369,7 @@ def pass_through_accounts(events: DataFrame, minutes: int = 60) -> DataFrame:
     Sent transfers are looked up in spans of ``minutes``, each in its own and the preceding
     one, so an account with very many transfers is spread over its spans.
     """
-    times = events.groupBy(ID).agg(_first_time("ACCC").alias("t")).where("t is not null")
+    times = events.groupBy(ID).agg(first_time("ACCC").alias("t")).where("t is not null")
     times = times.select(ID, F.unix_micros(F.col("t").cast("timestamp")).alias("t"))
     width = minutes * 60_000_000
 

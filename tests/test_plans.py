@@ -54,6 +54,7 @@ def _read_leaves(df) -> int:
         ("member_activity", 4),
         ("rejection_reason_counts", 4),
         ("payee_hourly_fan_in", 4),
+        ("intraday_liquidity", 6),
     ],
 )
 def test_reports_read_only_their_leaves(spark, data_dir, job, most):
