@@ -29,6 +29,7 @@ from pixflat.operators import pseudonyms as PS
 from pixflat.operators import reshape as R
 from pixflat.plans import backfill as BF
 from pixflat.plans import current as CU
+from pixflat.plans import checked as CH
 from pixflat.plans import flows as FL
 from pixflat.plans import lifecycle as LC
 from pixflat.plans import liquidity as LQ
@@ -649,3 +650,11 @@ def flag_membership(spark: SparkSession, folder: str) -> DataFrame:
     lookup = MB.member_lookup(members)
     pairs = MB.flag_membership(pairs, "debit_code", members, HOME_CODE, "debit_inside", lookup=lookup)
     return MB.flag_membership(pairs, "credit_code", members, HOME_CODE, "credit_inside", lookup=lookup)
+
+
+def publish_checked_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Every arrival hour published if its rows pass the checks, and held back otherwise."""
+    t = TableFolder(spark, folder)
+    members = MB.filter_active_members(t.registry, HOME_CODE)
+    place = scratch_path(spark, "checked")
+    return CH.publish_checked_hours(t.events, t.event_schema, members, f"{place}/table", f"{place}/held", HOME_CODE)

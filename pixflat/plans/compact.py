@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def compact_hour_partitions(spark: SparkSession, path: str, rows_per_file: int =
     published there. Returns one row for each hour with its rows and files.
     """
     path = path.rstrip("/")
-    _restore_lost_hours(spark, path)
+    restore_lost_hours(spark, path)
     table = spark.read.parquet(path)
     files = _files(table)
 
@@ -43,31 +44,38 @@ def compact_hour_partitions(spark: SparkSession, path: str, rows_per_file: int =
     found = layout(files)
     scattered = {h for h, r in found.items() if r["n_files"] != -(-r["n_rows"] // rows_per_file)}
     if scattered:
-        copy = f"{path}/{STAGED}/{uuid.uuid4().hex}"
         before = Window.partitionBy(*HOUR_KEYS).orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
         first_row = F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_first")
         starts = bounded_broadcast(of_hours(files, scattered).select(F.col("file").alias("_file"), first_row))
         placed = table.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_row"))
         placed = of_hours(placed, scattered).join(starts, F.col("_path") == F.col("_file"))
         new_file = F.floor((F.col("_first") + F.col("_row")) / rows_per_file).alias("_new_file")
-        placed.select(*table.columns, new_file).write.parquet(f"{copy}/rows")
-        touch(spark, f"{copy}/complete")
-        _replace_hours(spark.read.parquet(f"{copy}/rows"), path, rows_per_file)
-        touch(spark, f"{copy}/replaced")
-        remove_own(spark, copy)
+        replace_by_copy(placed.select(*table.columns, new_file), path, lambda copy: _replace_hours(copy, path, rows_per_file))
         found = layout(_files(spark.read.parquet(path)))
     return spark.createDataFrame([(*h, r["n_rows"], r["n_files"]) for h, r in found.items()], COMPACTED)
 
 
+def replace_by_copy(rows: DataFrame, path: str, put: Callable[[DataFrame], None]) -> None:
+    """Write ``rows``, which may come from the table at ``path``, aside and have ``put`` replace
+    the table's hours with the copy. :func:`restore_lost_hours` makes up for a stop meanwhile."""
+    spark = rows.sparkSession
+    copy = f"{path}/{STAGED}/{uuid.uuid4().hex}"
+    rows.write.parquet(f"{copy}/rows")
+    touch(spark, f"{copy}/complete")
+    put(spark.read.parquet(f"{copy}/rows"))
+    touch(spark, f"{copy}/replaced")
+    remove_own(spark, copy)
+
+
 def _replace_hours(copy: DataFrame, path: str, rows_per_file: int) -> None:
     # each new file's rows meet in one task; files that share a task are told apart by their size
     rows = copy.repartition(*HOUR_KEYS, "_new_file").drop("_new_file")
     sink_overwrite_partitions(rows, path, max_records_per_file=rows_per_file)
 
 
-def _restore_lost_hours(spark: SparkSession, path: str) -> None:
-    """Hours are replaced one by one: the old folder goes, then the new one takes its place. An
-    hour that a stopped run left without a folder comes back from that run's copy."""
+def restore_lost_hours(spark: SparkSession, path: str) -> None:
+    """Put back the hours that a stopped run left without a folder. Hours are replaced one by one: the old folder goes, then the new one takes its
+    place, so such an hour comes back from that run's copy."""
     for run in list_children(spark, f"{path}/{STAGED}"):
         copy = f"{path}/{STAGED}/{run}"
         if not path_exists(spark, f"{copy}/complete") or path_exists(spark, f"{copy}/replaced"):

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pixflat import HOME_CODE
 from pixflat.operators.members import filter_active_members
 from pixflat.plans import compact
+from pixflat.plans.checked import publish_checked_hours
 from pixflat.plans.compact import compact_hour_partitions
+from pixflat.plans.erase import bare_tax_id, erase_personal_data
 from pixflat.plans.repair import repair_published_hours, restate_member_scope
 from pixflat.plans.wide_table import build_wide_table
 from pixflat.session import list_children, remove_own, scratch_path
@@ -152,3 +154,55 @@ def test_hour_of_the_next_month_takes_its_members(spark, tables, members):
     report = repair_published_hours(last, tables.event_schema, members_for, scratch_path(spark, "wide"), HOME_CODE).collect()
     assert report and all(r.repaired for r in report)
     assert months == ["2024-01", "2024-02"]
+
+
+def test_forgotten_people_leave_only_their_hours(spark, tables, events, members):
+    path = scratch_path(spark, "wide")
+    publish(tables, events, members, path)
+    wide = build_wide_table(events, tables.event_schema, members, HOME_CODE, None)
+    before, n_rows = files(spark, path), wide.count()
+    payer, payee = (wide.where(f"hour = 8 and {c} is not null").agg(F.min(c)).first()[0] for c in ("num_docm_cpf_cnpj_emio", "num_docm_cpf_cnpj_favo"))
+    asked = [f" {payer[:3]}.{payer[3:]}", payee, "", None]
+
+    report = erase_personal_data(spark, path, asked).collect()
+    rewritten = {f"hour={r.hour}" for r in report if r.rewritten}
+    after = files(spark, path)
+    assert "hour=8" in rewritten and {h for h in before if before[h] != after[h]} == rewritten
+    assert not any(set(before[h]) & set(after[h]) for h in rewritten)
+    table = spark.read.parquet(path)
+    ids = ["num_docm_cpf_cnpj_emio", "num_docm_cpf_cnpj_favo", "cod_chav_dict", "num_cpf_cnpj_orig_iniz"]
+    assert table.count() == n_rows
+    assert table.where(" or ".join(f"translate({c}, '.-/ ', '') in ('{payer}', '{payee}')" for c in ids)).isEmpty()
+    # the rows of everyone else are as they were, names and notes included
+    others = [~F.coalesce(bare_tax_id(c).isin(payer, payee), F.lit(False)) for c in ids]
+    untouched = wide.where(others[0] & others[1] & others[2] & others[3])
+    assert sum(r.n_erased for r in report) == n_rows - untouched.count() > 0
+    columns = sorted(wide.columns)
+    assert rows_of_spark(untouched.select(columns))[1] <= rows_of_spark(table.select(columns))[1]
+    assert not any(r.rewritten for r in erase_personal_data(spark, path, asked).collect())
+    assert files(spark, path) == after
+
+
+def test_faulty_hours_are_held_back(spark, tables, events, members):
+    place = scratch_path(spark, "checked")
+    faulty = F.when(F.col("hour").isin(7, 9), F.lit(None)).otherwise(F.col("txt_mens_trsf_spi.valor"))
+    spoilt = events.withColumn("txt_mens_trsf_spi", F.col("txt_mens_trsf_spi").withField("valor", faulty))
+
+    def run(rows):
+        limits = {"most_without_amount": 0.5, "most_without_scope": 1.0}
+        report = publish_checked_hours(rows, tables.event_schema, members, f"{place}/table", f"{place}/held", HOME_CODE, **limits)
+        return {r.hour: r.published for r in report.collect()}
+
+    def built(hours):
+        return build_wide_table(spoilt.where(hours), tables.event_schema, members, HOME_CODE, None)
+
+    first = run(spoilt.where("hour < 10"))
+    assert first == {6: True, 7: False, 8: True, 9: False}
+    before = files(spark, f"{place}/table")
+    assert run(spoilt) == first | {10: True, 11: True}
+    after = files(spark, f"{place}/table"), files(spark, f"{place}/held")
+    assert all(after[0][h] == before[h] for h in before)
+    assert same_rows(spark, f"{place}/table", built("hour not in (7, 9)"))
+    assert same_rows(spark, f"{place}/held", built("hour in (7, 9)"))
+    assert run(spoilt) == first | {10: True, 11: True}
+    assert (files(spark, f"{place}/table"), files(spark, f"{place}/held")) == after
