@@ -98,3 +98,18 @@ def test_stream_reports_debits_before_it_ends(spark):
     assert reported == [[], ["late", "never"], ["late", "never"]]
     every = read_unsettled_debits(spark, sink, spark.read.parquet(landing)).collect()
     assert sorted((r[0], r[1]) for r in every) == [("late", START), ("never", START), ("open", START + timedelta(days=10))]
+
+
+def test_streams_keep_few_state_partitions(spark):
+    from pixflat.session import list_children, setting
+    from pixflat.streaming.jobs import raw_event_stream, stream_unsettled_debits
+
+    landed = spark.createDataFrame([("made up", "FINALIZACAO_DEBITO_PROCESSADA", START)], "cod_idef_trsf_spi string, cod_situ_trsf_spi string, dat_hor_evnt timestamp_ntz")
+    landing, sink, checkpoint = (scratch_path(spark, label) for label in ("landing", "sink", "checkpoint"))
+    landed.write.parquet(landing)
+    most = 2 * spark.sparkContext.defaultParallelism
+    with setting(spark, "spark.sql.shuffle.partitions", most + 5):
+        stream_unsettled_debits(raw_event_stream(spark, landing, landed.schema), sink, checkpoint).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(most + 5)
+    partitions = [name for name in list_children(spark, f"{checkpoint}/state/0") if name.isdigit()]
+    assert len(partitions) == most
