@@ -8,12 +8,20 @@ hour folder, and ``max_records_per_file`` bounds file size instead.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pixflat import HOUR_KEYS
+from pixflat.session import path_exists, setting
+
+
+def concurrent_writers(spark: SparkSession, folders: int) -> AbstractContextManager[None]:
+    """Partitioned writes inside keep up to ``folders`` files open in each task. Otherwise a task
+    first sorts its rows by folder, which takes many times the memory of the encoded files."""
+    return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", folders)
 
 
 def _writer(df: DataFrame, keys: Sequence[str], max_records_per_file: int | None):
@@ -58,8 +66,6 @@ def sink_full_refresh(
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned folder with a known schema (partition columns included), so an
     empty or missing table reads as no rows rather than failing schema inference."""
-    from pixflat.session import path_exists
-
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", path).parquet(path)
