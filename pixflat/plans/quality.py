@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from pixflat.functions.jsonarray import CODE_PATTERN
 from pixflat.operators.conform import quote
 from pixflat.operators.members import scan_typed_items
+from pixflat.sinks.parquet import concurrent_writers
 
 
 def _leaf_types(dt: T.DataType, prefix: str, out: dict[str, T.DataType]) -> None:
@@ -158,7 +159,8 @@ def route_validated(checked: DataFrame, root: str) -> dict[str, int]:
         F.count_if(F.col("route") == "valid").alias("valid"),
         F.count_if(F.col("route") == "quarantine").alias("invalid"),
     )
-    routed.write.mode("append").partitionBy("route").parquet(root)
+    with concurrent_writers(checked.sparkSession, 2):
+        routed.write.mode("append").partitionBy("route").parquet(root)
     got = obs.get
     return {"valid": int(got.get("valid") or 0), "invalid": int(got.get("invalid") or 0)}
 
