@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pixflat import HOUR_KEYS
 from pixflat.plans.wide_table import build_wide_table
 from pixflat.session import list_children, touch
 from pixflat.sinks.parquet import sink_overwrite_partitions
@@ -95,7 +96,8 @@ def backfill_hour_range(
         if not rows.isEmpty():
             members = members_for_month(chunk[0] + timedelta(hours=lag_hours))
             wide = build_wide_table(rows, schema, members, home_code, None)
-            sink_overwrite_partitions(wide, output_path)
+            # tasks of even size: each sorts its rows by hour before it writes them
+            sink_overwrite_partitions(wide.hint("rebalance", *HOUR_KEYS), output_path)
         for hour in chunk:
             touch(spark, f"{progress_path}/{hour_tag(hour)}")
             done.append(hour_tag(hour))
