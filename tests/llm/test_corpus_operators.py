@@ -391,3 +391,14 @@ def test_repeated_rows_of_one_batch_keep_their_text(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string").coalesce(1)
     found = repeats.remove_repeats(docs).orderBy("doc_id").collect()
     assert [bytes(r["kept"]).decode() for r in found] == [text, text, ""]
+
+
+def test_near_copies_meet_behind_unrelated_leaders(spark):
+    """Node 1 leads every bucket of 2 and 3, which are near copies of each other but not of it."""
+    n = 2 * near_dedup.PERMUTATIONS
+    bands = list(range(near_dedup.BANDS))
+    own = [[i % 5 for i in range(n)], [5 + i % 7 for i in range(n)], [5 + i % 7 if i % 10 else 20 for i in range(n)]]
+    alone = [(4, [0, 100], [50] * n)]  # shares one bucket with the others
+    nodes = spark.createDataFrame([(i + 1, bands, m) for i, m in enumerate(own)] + alone, "node long, bands array<long>, marks array<tinyint>")
+    found = {frozenset((r["src"], r["dst"])) for r in near_dedup._candidate_links(nodes, 85).collect()}
+    assert found == {frozenset((2, 3))}
