@@ -12,7 +12,7 @@ from pixflat import HOUR_KEYS
 from pixflat.plans.repair import HOURS, Hour, by_hour, of_hours
 from pixflat.plans.wide_table import build_wide_table, expected_rows
 from pixflat.session import path_exists, remove_own
-from pixflat.sinks.parquet import sink_overwrite_partitions
+from pixflat.sinks.parquet import concurrent_writers, sink_overwrite_partitions
 
 AMOUNT, SCOPE = "vlr_trsf_finn_insn", "nom_tipo_oper_finn"
 JUDGED = f"{AMOUNT} string, {SCOPE} string, {HOURS}"
@@ -67,7 +67,9 @@ def publish_checked_hours(
         rows = spark.read.parquet(staged)
         for place, hours, known in ((path, good, passed), (held, written.keys() - good, failed)):
             if hours:
-                sink_overwrite_partitions(of_hours(rows, hours).hint("rebalance", *HOUR_KEYS), place)
+                # each staged file holds one hour, so its rows go on without a shuffle or a sort
+                with concurrent_writers(spark, len(hours)):
+                    sink_overwrite_partitions(of_hours(rows, hours), place)
                 known.update({h: written[h] for h in hours})
         remove_own(spark, staged)
     return spark.createDataFrame([(*h, *(passed.get(h) or failed[h]), h in passed) for h in expected], CHECKED)

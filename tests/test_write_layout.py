@@ -6,7 +6,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from pixflat import HOME_CODE
 from pixflat.operators.members import filter_active_members
-from pixflat.plans import backfill, quality
+from pixflat.plans import backfill, checked, quality
 from pixflat.session import scratch_path
 from pixflat.sources.tables import TableFolder
 
@@ -32,3 +32,19 @@ def test_backfill_spreads_rows_by_hour(spark, data_dir):
     backfill.backfill_hour_range(spark, t.events.repartition(4), t.event_schema, lambda _: members, out, scratch_path(spark, "progress"), *hours, HOME_CODE)
     folders = Counter(path.rsplit("/", 1)[0] for path in spark.read.parquet(out).inputFiles())
     assert len(folders) > 1 and set(folders.values()) == {1}
+
+
+def test_checked_hours_are_shuffled_once(spark, data_dir, monkeypatch):
+    t, plans, sink = TableFolder(spark, f"{data_dir}/sf0.001"), [], checked.sink_overwrite_partitions
+
+    def spy(df, path):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        sink(df, path)
+
+    monkeypatch.setattr(checked, "sink_overwrite_partitions", spy)
+    path, held = scratch_path(spark, "wide"), scratch_path(spark, "held")
+    members = filter_active_members(t.registry, HOME_CODE)
+    checked.publish_checked_hours(t.events, t.event_schema, members, path, held, HOME_CODE)
+    assert ["Rebalance" in plan for plan in plans] == [True] + [False] * (len(plans) - 1)
+    folders = Counter(file.rsplit("/", 1)[0] for file in spark.read.parquet(path).inputFiles())
+    assert len(plans) > 1 and set(folders.values()) == {1}
