@@ -21,8 +21,10 @@ def current_events(events: DataFrame) -> DataFrame:
     Its status is that of the latest event, NULL included. Every other column, a struct as a
     whole, holds its latest non-NULL value, so an event that lacks a detail doesn't erase it.
     Later means a greater event time, then a greater status text (NULL lowest), then a later
-    arrival. One aggregate keyed by transfer, in which repeated deliveries fall away before
-    the shuffle.
+    arrival.
+
+    Events are shuffled as they are: an aggregate before the shuffle would sort whole input
+    splits in memory, and its rows carry the order once for every column.
     """
     order = F.struct(EVENT_TS, STATUS, *ARRIVAL)
 
@@ -30,7 +32,7 @@ def current_events(events: DataFrame) -> DataFrame:
         known = order if column == STATUS else F.when(F.col(f"`{column}`").isNotNull(), order)
         return F.max_by(F.col(f"`{column}`"), known).alias(column)
 
-    latest_values = events.groupBy(ID).agg(*[latest(c) for c in events.columns if c != ID])
+    latest_values = events.repartition(ID).groupBy(ID).agg(*[latest(c) for c in events.columns if c != ID])
     return latest_values.select(*[F.col(f"`{c}`") for c in events.columns])
 
 

@@ -49,6 +49,12 @@ def test_ties_go_to_the_greatest_status_then_the_latest_arrival(spark):
     assert (row.cod_situ_trsf_spi, row.note) == ("B", "late")
 
 
+def test_events_are_not_sorted_before_the_shuffle(spark, tables):
+    plan = current_events(tables.events)._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan.split("Exchange", 1)[1]
+    assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
+
+
 @pytest.fixture(scope="module")
 def tables(spark, data_dir):
     return TableFolder(spark, f"{data_dir}/sf0.001")
