@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pixflat.operators.graph import flow_rank
 from pixflat.plans.flows import DAY, payment_rings, trace_fraud_funds
+from pixflat.session import setting
 
 
 def _rings(payments: set[tuple[str, str, int]], width: int) -> dict[tuple, float]:
@@ -70,6 +71,21 @@ def test_rank_solves_its_equation(spark):
     assert flow_rank(spark.createDataFrame([], "src string, dst string, weight long")).count() == 0
 
 
+def test_ranking_deals_out_the_edges_once(spark, monkeypatch):
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "a", 2), ("b", "c", 1)], "src string, dst string, weight long")
+    plans, checkpoint = [], type(edges).checkpoint
+
+    def spy(self, *args):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(self, *args)
+
+    monkeypatch.setattr(type(edges), "checkpoint", spy)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        flow_rank(edges)
+    assert "hashpartitioning(src" in plans[0]
+    assert len(plans) > 2 and not any("hashpartitioning(src" in plan for plan in plans[1:])
+
+
 LEGS = "array<struct<meio_pagamento: struct<dados: struct<dados_conta: struct<codigo_conta: string>>>>>"
 EVENTS = f"""cod_idef_trsf_spi string, cod_idef_orig_trsf_finn_insn string, cod_situ_trsf_spi string, dat_hor_evnt timestamp_ntz,
 txt_mens_trsf_spi struct<debitos: {LEGS}, creditos: {LEGS}, dados_med: struct<id_fim_a_fim_med_devolucao_original: string>>"""
