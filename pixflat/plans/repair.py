@@ -1,7 +1,7 @@
 """Repairs of a published wide table that replace only the hours that need it.
 
 Each finds the hours at fault by one aggregate over few columns, brings that small report (one
-row an hour) to the driver, and rebuilds those hours from their raw rows. Partitions are
+row an hour) to the driver, and rebuilds what is wrong there from raw rows. Partitions are
 replaced as wholes by dynamic overwrite, so the files of all other hours stay, and a run that
 was stopped is simply run again: hours that are right by then are left alone.
 """
@@ -20,16 +20,19 @@ from pyspark.sql import types as T
 from pixflat import HOUR_KEYS
 from pixflat.functions.scope import INTRA, classify_scope, pick_transferred_account
 from pixflat.operators.enrich import CREDIT_CODE, CREDIT_TRANSFERRED, DEBIT_CODE, DEBIT_TRANSFERRED
-from pixflat.operators.members import flag_membership, member_lookup
+from pixflat.operators.members import bounded_broadcast, flag_membership, member_lookup
 from pixflat.plans.wide_table import build_wide_table, conformed_pairs, expected_rows
 from pixflat.session import path_exists
-from pixflat.sinks.parquet import sink_overwrite_partitions
+from pixflat.sinks.parquet import concurrent_writers, sink_overwrite_partitions
 
 HOURS = ", ".join(f"{k} int" for k in HOUR_KEYS)
 PUBLISHED = f"cod_pati_spi_emio string, cod_pati_spi_favo string, nom_tipo_oper_finn string, {HOURS}"
 REPAIRED = f"{HOURS}, expected_rows bigint, rows_before bigint, rows_after bigint, repaired boolean"
 RESTATED = f"{HOURS}, n_rows bigint, n_scope_changed bigint, n_account_changed bigint, n_intra bigint, rewritten boolean"
 
+PARTICIPANTS = ("cod_pati_spi_emio", "cod_pati_spi_favo")
+OPEN_FILES = 64  # a task reads fewer hours than that at once, unless they are very small
+
 Hour = tuple[int, ...]
 
 
@@ -94,9 +97,11 @@ def restate_member_scope(raw_events: DataFrame, schema: T.StructType, members: D
     list proved wrong; ``members`` is the right one.
 
     The scope follows from the two published participant codes, so three columns show which
-    hours hold a wrong one. Only those are rebuilt from their raw events, because the other
-    side's transferred account isn't published. An hour whose published rows aren't as many as
-    its raw events give would change in other ways too: it stops the job before any write.
+    participants have a wrong one in which hours. Only their rows are rebuilt from raw events,
+    because the other side's transferred account isn't published; they get a file of their own.
+    The other rows of those hours are passed on as they were published, without a shuffle. An
+    hour whose published rows aren't as many as its raw events give stops the job before any
+    write. :func:`repair_published_hours` puts back an hour that a stopped run left without rows.
 
     Returns one row for each published hour: its rows, those whose scope and whose transferred
     account changed, those within the institution afterwards, and whether it was ``rewritten``.
@@ -117,19 +122,34 @@ def restate_member_scope(raw_events: DataFrame, schema: T.StructType, members: D
         unlike = sorted(h for h in stale if h not in expected or expected[h]["n"] != report[h]["n"])
         if unlike:
             raise ValueError(f"published hours that don't match their raw events; repair them first: {unlike}")
-        accounts = _changed_accounts(conformed_pairs(events, schema, home_code), scoped.where(changed))
-        _rebuild(raw_events, schema, members, home_code, stale, path)
+        scopes = _changed_scopes(scoped.where(changed))
+        accounts = _changed_accounts(conformed_pairs(events, schema, home_code), scopes)
+        published = of_hours(spark.read.parquet(path), stale)
+        wide = build_wide_table(events, schema, members, home_code, None, extra_columns=tuple(published.columns))
+        kept, rebuilt = (_by_scopes(rows, scopes, how) for rows, how in ((published, "left_anti"), (wide, "left_semi")))
+        with concurrent_writers(spark, OPEN_FILES):  # a published file holds one hour, so no sort is needed
+            sink_overwrite_partitions(kept.unionByName(rebuilt.hint("rebalance", *HOUR_KEYS), allowMissingColumns=True), path)
     rows = [(*h, r["n"], r["changed"], accounts.get(h, 0), r["intra"], h in stale) for h, r in report.items()]
     return spark.createDataFrame(rows, RESTATED)
 
 
-def _changed_accounts(pairs: DataFrame, changed: DataFrame) -> dict[Hour, int]:
-    """How many ``pairs`` get another transferred account, for each hour. ``changed`` holds the
-    published rows whose scope is wrong; each combination of participants has one wrong and one
-    right scope in an hour."""
-    scopes = changed.groupBy(*HOUR_KEYS, "cod_pati_spi_emio", "cod_pati_spi_favo").agg(
+def _changed_scopes(changed: DataFrame) -> DataFrame:
+    """The wrong and the right scope of each combination of participants in an hour, of which
+    each has one. ``changed`` holds the published rows whose scope is wrong."""
+    scopes = changed.groupBy(*HOUR_KEYS, *PARTICIPANTS).agg(
         F.any_value("nom_tipo_oper_finn").alias("wrong"), F.any_value("scope").alias("right")
     )
+    return bounded_broadcast(scopes.checkpoint())
+
+
+def _by_scopes(rows: DataFrame, scopes: DataFrame, how: str) -> DataFrame:
+    """The wide ``rows`` of the participants and hours in ``scopes``, or the others."""
+    same = [F.col(f"w.{k}").eqNullSafe(F.col(f"s.{k}")) for k in (*HOUR_KEYS, *PARTICIPANTS)]
+    return rows.alias("w").join(scopes.alias("s"), reduce(and_, same), how)
+
+
+def _changed_accounts(pairs: DataFrame, scopes: DataFrame) -> dict[Hour, int]:
+    """How many ``pairs`` get another transferred account, for each hour."""
     same = [F.col(f"p.{k}") == F.col(f"s.{k}") for k in HOUR_KEYS]
     same += [F.col(DEBIT_CODE) == F.col("cod_pati_spi_emio"), F.col(CREDIT_CODE) == F.col("cod_pati_spi_favo")]
     joined = pairs.alias("p").join(scopes.alias("s"), reduce(and_, same))

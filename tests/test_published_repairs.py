@@ -94,6 +94,20 @@ def test_restated_table_equals_a_fresh_one(spark, tables, events, members):
     assert files(spark, path) == after
 
 
+def test_restating_passes_on_rows_of_other_participants(spark, tables, events, members):
+    wrong = spark.createDataFrame([("18273645",)], "member_code string")
+    path = scratch_path(spark, "wide")
+    wide = build_wide_table(events, tables.event_schema, wrong, HOME_CODE, None).withColumn("note", F.lit("as published"))
+    sink_partitioned_append(wide, path)
+    report = restate_member_scope(events, tables.event_schema, members, path, HOME_CODE).collect()
+    rewritten = spark.read.option("mergeSchema", True).parquet(path).where(F.col("hour").isin([r.hour for r in report if r.rewritten]))
+    pair = ["cod_pati_spi_emio", "cod_pati_spi_favo", "hour"]
+    rebuilt = rewritten.where("note is null").select(pair).distinct()
+    assert rebuilt.count() > 0
+    assert 0 < rewritten.where("note is not null").count() > rewritten.where("note is null").count()
+    assert rewritten.where("note is not null").join(rebuilt, pair).isEmpty()
+
+
 def test_restating_refuses_hours_that_lack_rows(spark, tables, events, members):
     wrong = spark.createDataFrame([("18273645",)], "member_code string")
     path = scratch_path(spark, "wide")
