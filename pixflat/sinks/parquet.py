@@ -25,7 +25,7 @@ def concurrent_writers(spark: SparkSession, folders: int) -> AbstractContextMana
 
 
 def _writer(df: DataFrame, keys: Sequence[str], max_records_per_file: int | None):
-    w = df.write.partitionBy(*keys)
+    w = df.write.partitionBy(*keys).option("compression", "zstd")  # a quarter smaller than by default
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", int(max_records_per_file))
     return w

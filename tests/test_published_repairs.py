@@ -140,6 +140,19 @@ def test_compaction_keeps_rows_and_fills_files(spark, scattered):
     assert rows_of_spark(spark.read.parquet(scattered)) == rows
 
 
+def test_compaction_shuffles_no_wide_rows(spark, scattered, monkeypatch):
+    plans, sink = [], compact.sink_overwrite_partitions
+
+    def spy(df, path, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        sink(df, path, **options)
+
+    monkeypatch.setattr(compact, "sink_overwrite_partitions", spy)
+    assert all(r.n_files == 1 for r in compact_hour_partitions(spark, scattered).collect())
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("compaction_")]
+
+
 def test_compaction_stopped_part_way_loses_no_hour(spark, scattered, monkeypatch):
     rows = rows_of_spark(spark.read.parquet(scattered))
 
